@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.loans import loan_part_id
-from ledgerflow.functions.money import fc_amount
 from ledgerflow.functions.rules import FC, RS, load_rules
-from ledgerflow.operators import accounts, merge, quality, sketches
+from ledgerflow.operators import accounts, merge, profiles, quality, sketches, textmodel
 from ledgerflow.operators import classify as cl
 from ledgerflow.session import work_path
 from ledgerflow.sinks import files
@@ -261,3 +260,22 @@ PROVIDER_MONTH_COMPARISON_SQL = f"""
       sum(amount) filter (where provider = 'RS') as rs_total
     from ({_LEDGER}) where txn_date is not null group by all
 """
+
+
+def category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories proposed by a text model for FC descriptions no rule
+    matches, trained on the rule-labelled rows."""
+    fc = cl.categorised(_fc(spark, tables_dir), _fc_rules(spark, tables_dir), FC)
+    labelled = fc.select("description", F.col("cat").alias("category"))
+    return textmodel.categorise_unlabelled(labelled)
+
+
+def amount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fc = cl.categorised(_fc(spark, tables_dir), _fc_rules(spark, tables_dir), FC)
+    return profiles.amount_anomalies(fc).select(
+        "source_file", "line_no", "account_id", "txn_date", F.col("cat").alias("category"),
+        "amount", "n_group", "log_median", "log_mad", "score")
+
+
+def account_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.account_segments(_ledger(spark, tables_dir))
