@@ -25,6 +25,9 @@ def spark():
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             "spark.driver.memory": "4g",
+            # Small test tables: let adaptive execution keep several write
+            # tasks instead of merging everything into one.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
