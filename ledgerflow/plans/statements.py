@@ -15,6 +15,8 @@ from ledgerflow.functions.money import fc_amount
 from ledgerflow.functions.rules import FC, RS, load_rule_sets, load_rules
 from ledgerflow.operators import classify as cl
 from ledgerflow.operators import reports
+from ledgerflow.session import work_path
+from ledgerflow.sinks import files
 from ledgerflow.sources import tables as t
 
 # Date range of the flagship FC report, both bounds exclusive.
@@ -128,6 +130,15 @@ def statement_category_report_run(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the flagship report as one headed CSV file sorted by month and
+    return the file read back."""
+    report = category_report(spark, tables_dir)
+    target = work_path(spark, "category-report-csv")
+    files.write_report_csv(report, target, ["year", "month"])
+    return files.read_report_csv(spark, target, report.schema)
+
+
 def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     fc = t.fc_statements(spark, tables_dir).withColumn("amount", fc_amount())
     return reports.monthly_net(fc, by=("account_id",))
@@ -186,6 +197,7 @@ CATEGORY_REPORT_SQL = _report_sql(FC_CATEGORY_SQL, FLAGSHIP_START, FLAGSHIP_END)
 RS_CATEGORY_REPORT_SQL = _report_sql(RS_CATEGORY_SQL, FULL_START, FULL_END)
 ACCOUNT_CATEGORY_REPORT_SQL = _report_sql(
     FC_CATEGORY_SQL, FULL_START, FULL_END, "account_id")
+REPORT_CSV_EXPORT_SQL = CATEGORY_REPORT_SQL + " order by year, month"
 STATEMENT_CATEGORY_REPORT_SQL = _report_sql(
     f"select 'FC' as provider, txn_date, cat, amount from ({FC_CATEGORY_SQL}) "
     f"union all select 'RS', txn_date, cat, amount from ({RS_CATEGORY_SQL})",

@@ -27,7 +27,7 @@ def spark():
             "spark.driver.memory": "4g",
             # Small test tables: let adaptive execution keep several write
             # tasks instead of merging everything into one.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
