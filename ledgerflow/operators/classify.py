@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import calendar_parts, fc_amount
 from ledgerflow.functions.rules import (
     FC,
-    RS,
     RULE_TEXT_COLUMN,
     Rule,
     match_count,
@@ -135,7 +134,17 @@ def rule_usage(
     )
 
 
-__all__ = [
-    "FC", "RS", "classify", "normalise_fc", "normalise_rs", "categorised",
-    "classification_audit", "unclassified_rows", "rule_usage",
-]
+def rule_conflicts(df: DataFrame, rules: list[Rule], provider: str) -> DataFrame:
+    """Rows whose text matches two or more rules, counted per set of
+    matching rules (as the provider types in priority order), with the
+    rule that wins.  The match set is built per row from the compiled
+    patterns, so this is one scan and one small aggregate."""
+    text = F.col(RULE_TEXT_COLUMN[provider])
+    hits = F.filter(
+        F.array(*[F.when(text.rlike(r.pattern), F.lit(r.provider_type)) for r in rules]),
+        lambda x: x.isNotNull())
+    matched = df.select(hits.alias("matched_types"),
+                        rule_label(rules, text)["provider_type"].alias("winning_type"))
+    return (matched.filter(F.size("matched_types") >= 2)
+            .groupBy("matched_types", "winning_type")
+            .agg(F.count(F.lit(1)).alias("n_rows")))

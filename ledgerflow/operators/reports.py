@@ -122,3 +122,21 @@ def monthly_net(
     )
     return monthly.select(*by, "year", "month", "net",
                           running_sum("net", by).alias("cum_net"))
+
+
+def daily_balance(df: DataFrame, by: Sequence[str] = ("account_id",),
+                  amount_column: str = "amount") -> DataFrame:
+    """Net amount per key and day with the running balance per key.
+
+    Rows are summed per day first, so the window sees at most one row per
+    key and calendar day however many lines a hot account has.
+    """
+    daily = (
+        df.filter(F.col("txn_date").isNotNull())
+        .groupBy(*by, "txn_date")
+        .agg(F.sum(amount_column).alias("net"))
+    )
+    w = (Window.partitionBy(*by).orderBy("txn_date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.select(*by, F.col("txn_date").alias("date"), "net",
+                        F.sum("net").over(w).alias("balance"))

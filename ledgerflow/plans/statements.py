@@ -144,6 +144,18 @@ def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_net(fc, by=("account_id",))
 
 
+def rule_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FC descriptions matching several rules, per set of matching rules."""
+    fc = t.fc_statements(spark, tables_dir)
+    return cl.rule_conflicts(fc, _fc_rules(spark, tables_dir), FC)
+
+
+def daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily net FC amount per account and the account's running balance."""
+    fc = t.fc_statements(spark, tables_dir).withColumn("amount", fc_amount())
+    return reports.daily_balance(fc)
+
+
 # SQL statements of the same results, over views named like the tables.
 
 FC_CATEGORY_SQL = """
@@ -296,3 +308,26 @@ TAXONOMY_LOOKUP_SQL = f"""
       (select count(*) from labelled l where l.rule_id = r.rule_id) as n_rows
     from type_rules r
 """
+
+RULE_CONFLICTS_SQL = """
+    with m as (
+      select t.rid, r.priority, r.provider_type
+      from (select row_number() over () as rid, description from fc_transactions) t
+      join type_rules r on r.provider = 'FC' and regexp_matches(t.description, r.pattern))
+    select list(provider_type order by priority) as matched_types,
+      arg_min(provider_type, priority) as winning_type, 1 as n
+    from m group by rid having count(*) >= 2
+"""
+
+RULE_CONFLICTS_SQL = f"""
+    select matched_types, winning_type, count(*) as n_rows
+    from ({RULE_CONFLICTS_SQL}) group by all
+"""
+
+DAILY_BALANCE_SQL = """
+    select account_id, txn_date as date, net,
+      sum(net) over (partition by account_id order by txn_date
+                     rows between unbounded preceding and current row) as balance
+    from (select account_id, txn_date, sum(coalesce(-paid_out, paid_in)) as net
+          from fc_transactions where txn_date is not null group by all)
+"""

@@ -22,6 +22,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
