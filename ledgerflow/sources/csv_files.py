@@ -48,3 +48,16 @@ def read_statement_csv(spark: SparkSession, path: str, schema: StructType,
             .option("enforceSchema", False).option("dateFormat", date_format)
             .option("pathGlobFilter", name_glob).csv(path)
             .withColumn("file_name", F.col("_metadata.file_name")))
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as (file_name, line_no, line), one row per line.
+
+    Each file is read whole and split into numbered lines without its line
+    end, so line numbers are exact; meant for memo-sized files.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+    body = F.regexp_replace(F.col("value"), "\r?\n$", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
