@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.sinks.committed import append_committed, read_commit_log, read_committed
@@ -20,9 +20,15 @@ from ledgerflow.sinks.committed import append_committed, read_commit_log, read_c
 
 def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
                    columns: Sequence[str]) -> DataFrame:
-    """The greatest row per key by ``order`` (identical ties are one row)."""
-    best = F.max_by(F.struct(*columns), F.struct(*order)).alias("_row")
-    return df.groupBy(*key).agg(best).select("_row.*")
+    """The greatest row per key by ``order`` (identical ties are one row).
+
+    Line keys carry one or a few rows each, so a map-side partial
+    aggregate would not shrink anything; one shuffle by key and a sort
+    inside each partition is the cheaper plan.
+    """
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    ranked = df.select(*columns).withColumn("_rank", F.row_number().over(w))
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 
 def current_ledger(spark: SparkSession, path: str, key: Sequence[str],
