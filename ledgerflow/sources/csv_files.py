@@ -36,16 +36,19 @@ def read_inferred_csv(spark: SparkSession, path: str,
 
 
 def read_statement_csv(spark: SparkSession, path: str, schema: StructType,
-                       date_format: str, name_glob: str = "*.csv") -> DataFrame:
+                       date_format: str, name_glob: str = "*.csv",
+                       mode: str = "PERMISSIVE") -> DataFrame:
     """Headed statement files with a fixed schema, one scan over the whole
     folder, with each row's file name.
 
     Headers are checked against the schema by name, so a file with
     swapped columns fails instead of loading values into the wrong
-    columns; bad values become NULL.
+    columns.  Bad values become NULL, or fail the read with
+    ``mode="FAILFAST"``.
     """
     return (spark.read.schema(schema).option("header", True)
             .option("enforceSchema", False).option("dateFormat", date_format)
+            .option("mode", mode)
             .option("pathGlobFilter", name_glob).csv(path)
             .withColumn("file_name", F.col("_metadata.file_name")))
 

@@ -142,3 +142,10 @@ def test_results_ignore_partitioning(spark):
         report = reports.category_report(ledger, "2012-12-31", "2020-01-01", by=("account_id",))
         results.append(sorted(map(tuple, report.collect()), key=str))
     assert results[0] == results[1] == results[2]
+
+
+def test_statement_csv_scan_failfast(spark):
+    folder = write_files(spark, {"b.csv": "Date,Description,Paid In,Paid Out\n2018-01-02,x,abc,\n"})
+    with pytest.raises(Exception):
+        csv_files.read_statement_csv(spark, folder, csv_files.FC_FILE_SCHEMA, "yyyy-MM-dd",
+                                     mode="FAILFAST").collect()
