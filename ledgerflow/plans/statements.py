@@ -116,17 +116,37 @@ def account_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def statement_category_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both providers' reports, one provider column apart.
+    """The whole statement job for both providers.
 
-    The provider is a window partition key, so the two running totals are
-    computed side by side in one job.
+    Writes, under one new folder: each provider's normalised ledger
+    (labels, signed amount, year, month), the rule-coverage audit, and the
+    distinct rows no rule matches; then reports monthly transfers,
+    interest, fees and recoveries with running totals per provider from
+    the written ledgers, so the regular expressions run once per row.
     """
-    fc = fc_ledger(spark, tables_dir).select(
-        F.lit(FC).alias("provider"), "txn_date", "cat", "amount")
-    rs = rs_ledger(spark, tables_dir).select(
-        F.lit(RS).alias("provider"), "txn_date", "cat", "amount")
+    base = work_path(spark, "statement-job")
+    rule_sets = load_rule_sets(t.type_rules(spark, tables_dir))
+    fc = t.fc_statements(spark, tables_dir)
+    rs = t.rs_statements(spark, tables_dir)
+    files.write_new_parquet(cl.normalise_fc(fc, rule_sets[FC]), f"{base}/ledger_fc")
+    files.write_new_parquet(cl.normalise_rs(rs, rule_sets[RS]), f"{base}/ledger_rs")
+    files.write_new_parquet(cl.classification_audit({FC: fc, RS: rs}, rule_sets),
+                            f"{base}/audit")
+    files.write_new_parquet(
+        cl.unclassified_rows(fc, rule_sets[FC], FC,
+                             ["txn_date", "description", "paid_in", "paid_out"]),
+        f"{base}/unclassified_fc")
+    files.write_new_parquet(
+        cl.unclassified_rows(rs, rule_sets[RS], RS,
+                             ["txn_date", "market", "rs_type", "item", "amount"]),
+        f"{base}/unclassified_rs")
+    ledgers = [
+        spark.read.parquet(f"{base}/ledger_{p.lower()}").select(
+            F.lit(p).alias("provider"), "txn_date", "cat", "amount")
+        for p in (FC, RS)
+    ]
     return reports.category_report(
-        fc.unionByName(rs), FULL_START, FULL_END, by=("provider",)
+        ledgers[0].unionByName(ledgers[1]), FULL_START, FULL_END, by=("provider",)
     )
 
 
