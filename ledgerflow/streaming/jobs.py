@@ -33,7 +33,7 @@ def word_count_stream(spark: SparkSession, lines: DataFrame, table: str,
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     writer = counts.writeStream.outputMode("update").foreachBatch(keyed_update_writer(table))
     run_until_caught_up(writer, checkpoint)
-    return read_keyed_updates(spark, table, ["word"], ["word", "count"])
+    return read_keyed_updates(spark, table, ["word"], ["word", "count"], counts.schema)
 
 
 def classify_stream(spark: SparkSession, fc_lines: DataFrame, rules: list[Rule],
@@ -46,7 +46,7 @@ def classify_stream(spark: SparkSession, fc_lines: DataFrame, rules: list[Rule],
         fc_amount().alias("amount"))
     writer = labelled.writeStream.outputMode("append").format("parquet").option("path", table)
     run_until_caught_up(writer, checkpoint)
-    return spark.read.parquet(table).select(*CLASSIFIED_COLUMNS)
+    return spark.read.schema(labelled.schema).parquet(table).select(*CLASSIFIED_COLUMNS)
 
 
 def dedup_stream(spark: SparkSession, fc_lines: DataFrame, table: str,
@@ -62,7 +62,7 @@ def dedup_stream(spark: SparkSession, fc_lines: DataFrame, table: str,
               .drop("_event_time"))
     writer = unique.writeStream.outputMode("append").format("parquet").option("path", table)
     run_until_caught_up(writer, checkpoint)
-    return spark.read.parquet(table)
+    return spark.read.schema(unique.schema).parquet(table)
 
 
 def category_totals_stream(spark: SparkSession, fc_lines: DataFrame, rules: list[Rule],
@@ -77,7 +77,8 @@ def category_totals_stream(spark: SparkSession, fc_lines: DataFrame, rules: list
     ).agg(F.sum(fc_amount()).alias("total"), F.count(F.lit(1)).alias("n_rows"))
     writer = totals.writeStream.outputMode("update").foreachBatch(keyed_update_writer(table))
     run_until_caught_up(writer, checkpoint)
-    return read_keyed_updates(spark, table, TOTALS_KEYS, [*TOTALS_KEYS, "total", "n_rows"])
+    return read_keyed_updates(spark, table, TOTALS_KEYS, [*TOTALS_KEYS, "total", "n_rows"],
+                              totals.schema)
 
 
 def history_stream(spark: SparkSession, snapshots: DataFrame, history: str,

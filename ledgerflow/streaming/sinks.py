@@ -16,21 +16,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
 
 def keyed_update_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
+        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
          .write.mode("append").partitionBy(BATCH_COLUMN).parquet(path))
     return write
 
 
 def read_keyed_updates(spark: SparkSession, path: str, keys: Sequence[str],
-                       columns: Sequence[str]) -> DataFrame:
-    """The current row of each key: the one from its latest batch."""
-    updates = spark.read.parquet(path)
+                       columns: Sequence[str], schema: StructType) -> DataFrame:
+    """The current row of each key: the one from its latest batch.
+    ``schema`` is the aggregate's schema, so a log without any batch yet
+    reads as an empty table."""
+    full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
+    updates = spark.read.schema(full).parquet(path)
     values = [c for c in columns if c not in keys]
     latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))

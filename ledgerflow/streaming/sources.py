@@ -24,7 +24,16 @@ def folder_stream(spark: SparkSession, folder: str, schema: StructType,
 
 def table_stream(spark: SparkSession, tables_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``<table>.parquet`` dataset of a warehouse folder as a stream."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet").schema
-    return folder_stream(spark, tables_dir, schema, f"{table}.parquet",
+    """The ``<table>.parquet`` dataset of a warehouse folder as a stream.
+
+    A dataset stored as a folder of part files streams that folder; one
+    stored as a single file streams the warehouse folder filtered to that
+    file name.
+    """
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    batch = spark.read.parquet(path)
+    marker = f"/{table}.parquet/"
+    if any(marker in f for f in batch.inputFiles()):
+        return folder_stream(spark, path, batch.schema, None, max_files_per_trigger)
+    return folder_stream(spark, tables_dir, batch.schema, f"{table}.parquet",
                          max_files_per_trigger)
