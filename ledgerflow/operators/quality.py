@@ -47,28 +47,22 @@ def duplicate_lines(fc: DataFrame) -> DataFrame:
     """Per delivered file: rows, rows repeating an earlier identical line,
     and distinct lines whose line key also occurs in another file.
 
-    Rows with the same file and line number are copies of one line, so
-    repeats are rows minus distinct line numbers.  Re-exports are found on
-    the distinct (line key, file) pairs, whose window by line key holds at
-    most one row per delivering file.
+    Rows with the same file and line number are copies of one line, so the
+    plan first counts copies per (line key, file) — one shuffle with
+    map-side partial counts — then counts the files of each line key over
+    those distinct lines, and sums per file: three shuffles in all.
     """
     keyed = with_line_key(fc)
-    per_file = keyed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("line_no").alias("n_lines"),
-    )
-    pairs = keyed.select(*LINE_KEY, "source_file").distinct()
+    lines = keyed.groupBy(*LINE_KEY, "source_file").agg(F.count(F.lit(1)).alias("copies"))
     files_per_key = F.count(F.lit(1)).over(Window.partitionBy(*LINE_KEY))
-    reexported = (
-        pairs.withColumn("n_files", files_per_key)
+    return (
+        lines.withColumn("n_files", files_per_key)
         .groupBy("source_file")
-        .agg(F.count_distinct(F.when(F.col("n_files") >= 2, F.col("line_no")))
-             .alias("n_reexported"))
-    )
-    return per_file.join(reexported, "source_file").select(
-        "source_file", "n_rows",
-        (F.col("n_rows") - F.col("n_lines")).alias("n_repeated"),
-        "n_reexported",
+        .agg(
+            F.sum("copies").alias("n_rows"),
+            (F.sum("copies") - F.count(F.lit(1))).alias("n_repeated"),
+            F.count_if(F.col("n_files") >= 2).alias("n_reexported"),
+        )
     )
 
 
