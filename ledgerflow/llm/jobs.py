@@ -7,10 +7,14 @@ or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import benchmark_overlap, near_duplicates, quality_rules
+from ledgerflow.llm import (benchmark_overlap, byte_pairs, language_score, licences, near_duplicates, page_text, quality_rules,
+                            web_archive)
+from ledgerflow.session import work_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +49,55 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = page_text.extract_text(table(spark, tables_dir, "pages"))
+    return pages.select(F.col("id").alias("page_id"), "url", F.col("main_text").alias("text"),
+                        F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names, with the closest match."""
+    found = licences.find_licences(table(spark, tables_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("notices").cast("bigint").alias("n_notices"),
+        F.array_join(F.array_sort(F.array_distinct("notices.licence")), ",").alias("licences"),
+        F.array_max("notices.dice").alias("best_dice"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str,
+                   captured_at: str = "2020-01-01T00:00:00Z") -> DataFrame:
+    """Archive every page, read the archives back and list the captures."""
+    path = work_path(spark, "archives")
+    web_archive.write_archives(table(spark, tables_dir, "pages"), path, captured_at)
+    return web_archive.capture_index(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        "url_key", "captured_at")
+
+
+def vocabulary(tokenizers: str | None = None) -> dict[bytes, int]:
+    """Ranks of the multilingual vocabulary in the folder of tokenizer files."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return byte_pairs.load_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document and the bytes they decode to, as digests."""
+    ranks = vocabulary()
+    encoded = byte_pairs.encode_documents(table(spark, tables_dir, "documents"), ranks)
+    return encoded.select(
+        F.col("id").alias("doc_id"),
+        (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode_tokens(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, with one seventh held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("train"))
+    scores = language_score.score_documents(docs, vocabulary())
+    return scores.select(F.col("id").alias("doc_id"), (~F.col("marked")).alias("held_out"), "n_tokens",
+                         "n_known", "train_tokens", "base_score", "score")
