@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (benchmark_overlap, byte_pairs, language_score, licences, near_duplicates, page_text, quality_rules,
-                            web_archive)
+from ledgerflow.llm import (
+    benchmark_overlap, byte_pairs, language_score, licences, near_duplicates, page_text,
+    personal_data, quality_rules, web_archive)
 from ledgerflow.session import work_path
 
 
@@ -101,3 +102,22 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = language_score.score_documents(docs, vocabulary())
     return scores.select(F.col("id").alias("doc_id"), (~F.col("marked")).alias("held_out"), "n_tokens",
                          "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data, by kind."""
+    docs = table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", personal_data.find_personal_data(docs).alias("found"))
+    base = F.filter("found", lambda span: span["base"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        own = F.filter("found", lambda span: span["base"] & (span["kind"] == kind))
+        return F.size(own).cast("bigint").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
