@@ -19,10 +19,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A rule set is compiled into one expression; beyond this many rules the
-# expression would be unreasonably large, so the read refuses it.
-MAX_RULES = 1000
-
 FC = "FC"
 RS = "RS"
 
@@ -59,13 +55,8 @@ def load_rules(type_rules: DataFrame, provider: str) -> list[Rule]:
         .select("rule_id", "provider", "priority", "provider_type",
                 "pattern", "generic_type", "category")
         .orderBy("priority", "rule_id")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(
-            f"provider {provider!r} has more than {MAX_RULES} rules"
-        )
     return [Rule(**row.asDict()) for row in rows]
 
 

@@ -65,12 +65,22 @@ def pivot_discovered(
     df: DataFrame, column: str, amount: str = "amount", date: str = "txn_date"
 ) -> DataFrame:
     """Month by value matrix of summed amounts, one column per value found
-    in the data (a NULL value gives a column named ``null``)."""
-    return (
-        df.groupBy(*calendar_keys(date))
-        .pivot(column)
-        .agg(F.sum(amount))
-    )
+    in the data (a NULL value gives a column named ``null``).
+
+    Names that differ only in case get ``_2``, ``_3`` and so on in the
+    order of the values, because most tables ignore the case of names.
+    """
+    wide = df.groupBy(*calendar_keys(date)).pivot(column).agg(F.sum(amount))
+    names: list[str] = []
+    taken: set[str] = set()
+    for value in wide.columns:
+        name, n = value, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{value}_{n}"
+        taken.add(name.lower())
+        names.append(name)
+    return wide.toDF(*names)
 
 
 def pivot_fixed(

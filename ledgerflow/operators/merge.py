@@ -3,9 +3,9 @@
 The ledger is an append-only committed table (``ledgerflow.sinks.
 committed``).  A merge appends only the delivered rows that beat the
 ledger's current row for their key, so replaying a delivery appends
-nothing, and the current ledger is the greatest row per key.  Each merge
-records its last batch in the commit note, which is where a restarted run
-resumes.
+nothing, and the current ledger is the greatest row per key.  Merged
+deliveries are listed beside the ledger, so that a restarted run takes up
+exactly the deliveries that are not in it yet, in whatever order they came.
 """
 
 from __future__ import annotations
@@ -15,7 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.sinks.committed import append_committed, read_commit_log, read_committed
+from ledgerflow.sinks.committed import append_committed, read_committed, try_read
+
+#: Folder of merged deliveries inside the ledger's; the underscore hides it
+#: from the ledger's own scans.
+DELIVERIES = "_deliveries"
 
 
 def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -40,13 +44,21 @@ def current_ledger(spark: SparkSession, path: str, key: Sequence[str],
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str],
-                order: Sequence[str], partition_by: Sequence[str], note: str) -> str:
-    """Append the rows of ``batch`` that beat the ledger's current rows."""
+                order: Sequence[str], partition_by: Sequence[str], note: str = "") -> str:
+    """Append the rows of ``batch`` that beat the ledger's current rows.
+
+    The partition columns are part of the key, so only the ledger's
+    partitions that the batch touches are read.
+    """
     columns = batch.columns
     candidates = newest_per_key(batch, key, order, columns)
-    current = current_ledger(spark, path, key, order, columns)
-    if current is not None:
-        stored = current.select(*key, F.struct(*order).alias("_stored"))
+    stored = read_committed(spark, path)
+    if stored is not None:
+        for column in set(partition_by) & set(key):
+            touched = [row[0] for row in batch.select(column).distinct().collect()]
+            stored = stored.where(F.col(column).isin([v for v in touched if v is not None])
+                                  | F.col(column).isNull())
+        stored = newest_per_key(stored, key, order, columns).select(*key, F.struct(*order).alias("_stored"))
         candidates = (
             candidates.join(stored, list(key), "left")
             .filter(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
@@ -55,28 +67,23 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[
     return append_committed(spark, candidates, path, partition_by, note)
 
 
-def last_merged_batch(spark: SparkSession, path: str) -> str | None:
-    log = read_commit_log(spark, path)
-    if log is None:
-        return None
-    return log.agg(F.max("note")).first()[0]
-
-
 def merge_pending(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str],
-                  order: Sequence[str], batch_column: str,
-                  partition_by: Sequence[str]) -> str | None:
-    """Merge every batch of ``rows`` after the last merged one in one pass
-    and record the greatest batch; return it, or None when nothing is new.
-
-    ``batch_column`` is text that sorts in delivery order, such as the
-    delivery month as ``yyyy-MM``.  Newest-wins merging is associative, so
-    merging the pending batches together equals merging them one by one,
-    and a run that stops before its commit is simply redone.
+                  order: Sequence[str], partition_by: Sequence[str],
+                  delivery: Sequence[str] = ("source_file", "loaded_at")) -> int:
+    """Merge every delivery in ``rows`` that was not merged before, in one
+    pass, and return how many there were.
+
+    Newest-wins merging is associative, so merging deliveries together
+    equals merging them one by one.  They are listed only after the
+    ledger's commit; a run that stops in between is redone and appends
+    nothing.
     """
-    done = last_merged_batch(spark, path)
-    pending = rows if done is None else rows.filter(F.col(batch_column) > F.lit(done))
-    newest = pending.agg(F.max(batch_column)).first()[0]
-    if newest is None:
-        return None
-    merge_batch(spark, pending.drop(batch_column), path, key, order, partition_by, newest)
-    return newest
+    merged = try_read(spark, f"{path}/{DELIVERIES}")
+    pending = rows if merged is None else rows.join(merged, list(delivery), "left_anti").select(*rows.columns)
+    new = pending.select(*delivery).distinct().persist()
+    count = new.count()
+    if count:
+        merge_batch(spark, pending, path, key, order, partition_by)
+        new.write.mode("append").parquet(f"{path}/{DELIVERIES}")
+    new.unpersist()
+    return count

@@ -61,6 +61,11 @@ def frequent_shapes(df: DataFrame, text: str, min_share: float = 0.01) -> DataFr
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the same
-    seed over the same input files gives the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row of a file scan kept independently with probability ``fraction``.
+
+    A row is judged by a hash of the seed, its file and its place there, so
+    the same files give the same rows however Spark splits them.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    steps = 1_000_000
+    return df.filter(F.pmod(place, F.lit(steps)) < int(fraction * steps))

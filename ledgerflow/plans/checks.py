@@ -78,22 +78,19 @@ def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ledger_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the delivered FC lines into a keyed ledger, newest export
-    wins, as two runs (deliveries up to the middle delivery month, then
-    the rest, which resumes after the first run's last batch), and return
-    the current ledger."""
-    lines = quality.with_line_key(_fc(spark, tables_dir)).select(
-        *LEDGER_COLUMNS, F.date_format("loaded_at", "yyyy-MM").alias("batch"))
-    # Delivery months are bounded by the calendar, so listing them is cheap.
-    months = [r[0] for r in lines.select("batch").distinct().orderBy("batch").collect()]
+    wins, as two runs (deliveries up to the middle of the delivery times,
+    then those that the first run did not merge), and return the current
+    ledger."""
+    lines = quality.with_line_key(_fc(spark, tables_dir)).select(*LEDGER_COLUMNS)
     path = work_path(spark, "fc-ledger")
-    if months:
-        cut = months[len(months) // 2]
-        first_run = lines.filter(F.col("batch") <= F.lit(cut))
-        merge.merge_pending(spark, first_run, path, LEDGER_KEY, LEDGER_ORDER, "batch", ["period"])
-        merge.merge_pending(spark, lines, path, LEDGER_KEY, LEDGER_ORDER, "batch", ["period"])
+    first, last = lines.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if first is not None:
+        first_run = lines.filter(F.col("loaded_at") <= F.lit(first + (last - first) / 2))
+        merge.merge_pending(spark, first_run, path, LEDGER_KEY, LEDGER_ORDER, ["period"])
+        merge.merge_pending(spark, lines, path, LEDGER_KEY, LEDGER_ORDER, ["period"])
     ledger = merge.current_ledger(spark, path, LEDGER_KEY, LEDGER_ORDER, LEDGER_COLUMNS)
     if ledger is None:
-        return lines.drop("batch").limit(0)
+        return lines.limit(0)
     return ledger
 
 
@@ -274,7 +271,7 @@ def amount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     fc = cl.categorised(_fc(spark, tables_dir), _fc_rules(spark, tables_dir), FC)
     return profiles.amount_anomalies(fc).select(
         "source_file", "line_no", "account_id", "txn_date", F.col("cat").alias("category"),
-        "amount", "n_group", "log_median", "log_mad", "score")
+        "amount", "n_group", "log_median", "log_mad", "score", "reason")
 
 
 def account_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

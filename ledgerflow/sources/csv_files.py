@@ -31,7 +31,7 @@ def read_inferred_csv(spark: SparkSession, path: str,
                       timestamp_format: str = "dd/MM/yyyy") -> DataFrame:
     """Headed CSV files with column types inferred from the data and
     day-first timestamps (inference is one extra pass over the files)."""
-    return (spark.read.option("header", True).option("inferSchema", True)
+    return (spark.read.option("header", True).option("inferSchema", True).option("escape", '"')
             .option("timestampFormat", timestamp_format).csv(path))
 
 
@@ -48,7 +48,7 @@ def read_statement_csv(spark: SparkSession, path: str, schema: StructType,
     """
     return (spark.read.schema(schema).option("header", True)
             .option("enforceSchema", False).option("dateFormat", date_format)
-            .option("mode", mode)
+            .option("mode", mode).option("escape", '"')
             .option("pathGlobFilter", name_glob).csv(path)
             .withColumn("file_name", F.col("_metadata.file_name")))
 

@@ -105,7 +105,7 @@ def data_lines(files: DataFrame, fmt: StatementFormat) -> DataFrame:
         _clean(F.col("raw")).alias("line"))
     data = lines.filter((F.col("line_no") > 1) & (F.trim("line") != ""))
     parsed = data.withColumn(
-        "fields", F.from_csv(F.col("line"), ddl, {"mode": "PERMISSIVE"}))
+        "fields", F.from_csv(F.col("line"), ddl, {"mode": "PERMISSIVE", "escape": '"'}))
     return parsed.select("file_name", "line_no",
                          *[F.col(f"fields.f{i}").alias(f"f{i}") for i in range(n_fields)])
 

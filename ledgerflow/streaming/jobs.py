@@ -15,6 +15,7 @@ from ledgerflow.functions.money import fc_amount
 from ledgerflow.functions.rules import Rule, rule_label
 from ledgerflow.functions.text import space_tokens
 from ledgerflow.operators import bitemporal as bt
+from ledgerflow.sinks.committed import try_read
 from ledgerflow.streaming.sinks import keyed_update_writer, read_keyed_updates, run_until_caught_up
 
 # Longest delivery delay of a statement file: state for a delivered line
@@ -53,16 +54,39 @@ def dedup_stream(spark: SparkSession, fc_lines: DataFrame, table: str,
                  checkpoint: str) -> DataFrame:
     """Arriving FC lines without repeated deliveries of the same (file,
     line); a line's state lives until the watermark on loaded_at has moved
-    a full redelivery window past it."""
+    a full redelivery window past it.
+
+    Spark drops rows that arrive behind the watermark.  A second pass over
+    the arrivals checks rows that old against what was written and adds
+    the missing ones to a table of late lines beside the first.
+    """
+    key = ["source_file", "line_no"]
     # Watermarks need a zoned timestamp; delivery times carry no zone, so
     # they are read in the session zone, which only shifts every event alike.
     unique = (fc_lines.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
               .withWatermark("_event_time", REDELIVERY_WINDOW)
-              .dropDuplicatesWithinWatermark(["source_file", "line_no"])
+              .dropDuplicatesWithinWatermark(key)
               .drop("_event_time"))
     writer = unique.writeStream.outputMode("append").format("parquet").option("path", table)
     run_until_caught_up(writer, checkpoint)
-    return spark.read.schema(unique.schema).parquet(table)
+
+    def written() -> DataFrame:
+        on_time = spark.read.schema(unique.schema).parquet(table)
+        late = try_read(spark, f"{table}-late")
+        return on_time if late is None else on_time.unionByName(late)
+
+    def add_late(batch: DataFrame, batch_id: int) -> None:
+        known = written()
+        newest = known.agg(F.max("loaded_at")).first()[0]
+        if newest is None:
+            return
+        behind = F.col("loaded_at") <= F.lit(newest) - F.expr(f"interval {REDELIVERY_WINDOW}")
+        missing = batch.filter(behind).dropDuplicates(key).join(
+            known.filter(behind).select(*key), key, "left_anti")
+        missing.select(*batch.columns).write.mode("append").parquet(f"{table}-late")
+
+    run_until_caught_up(fc_lines.writeStream.foreachBatch(add_late), f"{checkpoint}-late")
+    return written()
 
 
 def category_totals_stream(spark: SparkSession, fc_lines: DataFrame, rules: list[Rule],

@@ -32,8 +32,9 @@ def table_stream(spark: SparkSession, tables_dir: str, table: str,
     """
     path = f"{tables_dir.rstrip('/')}/{table}.parquet"
     batch = spark.read.parquet(path)
-    marker = f"/{table}.parquet/"
-    if any(marker in f for f in batch.inputFiles()):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(where).isDirectory():
         return folder_stream(spark, path, batch.schema, None, max_files_per_trigger)
     return folder_stream(spark, tables_dir, batch.schema, f"{table}.parquet",
                          max_files_per_trigger)

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from helpers import tables_dir
 from helpers import fc_frame
 from oracle import assert_same_rows
 from ledgerflow.functions.loans import loan_part_fields

@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
-from conftest import tables_dir
+from helpers import tables_dir
 from ledgerflow.plans import landing
 from ledgerflow.sources import statements as st
 from ledgerflow.sources import tables as t

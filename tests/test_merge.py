@@ -21,8 +21,7 @@ COLUMNS = ("account_id", "period", "line_no", "source_file", "txn_date", "descri
 
 def lines(spark, rows):
     frame = spark.createDataFrame(rows, FC_DDL)
-    return quality.with_line_key(frame).select(
-        *COLUMNS, F.date_format("loaded_at", "yyyy-MM").alias("batch"))
+    return quality.with_line_key(frame).select(*COLUMNS)
 
 
 def row(source, line, description, loaded):
@@ -44,18 +43,16 @@ def test_newest_wins_and_replays_change_nothing(spark):
              row("s-7_2020-01_2020-02-01_00-00-00.csv", 1, "old", FIRST),
              row("s-7_2020-01_2020-02-01_00-00-00.csv", 2, "kept", FIRST)]
     late = [row("s-7_2020-01_2020-05-01_00-00-00.csv", 1, "new", LATER)]
-    merge.merge_pending(spark, lines(spark, early), path, KEY, ORDER, "batch", ["period"])
-    merge.merge_pending(spark, lines(spark, early + late), path, KEY, ORDER, "batch", ["period"])
+    merge.merge_pending(spark, lines(spark, early), path, KEY, ORDER, ["period"])
+    merge.merge_pending(spark, lines(spark, early + late), path, KEY, ORDER, ["period"])
     assert current(spark, path) == {
         ("2020-01", 1): ("s-7_2020-01_2020-05-01_00-00-00.csv", "new"),
         ("2020-01", 2): ("s-7_2020-01_2020-02-01_00-00-00.csv", "kept")}
     stored = read_committed(spark, path).count()
-    # Everything again, and then a replay of old deliveries with a new batch
-    # mark: neither changes the ledger or stores a row.
-    assert merge.merge_pending(spark, lines(spark, early + late), path, KEY, ORDER,
-                               "batch", ["period"]) is None
-    replay = lines(spark, early).withColumn("batch", F.lit("2020-12"))
-    merge.merge_pending(spark, replay, path, KEY, ORDER, "batch", ["period"])
+    # Everything again, and then a forced merge of old deliveries: neither
+    # changes the ledger or stores a row.
+    assert merge.merge_pending(spark, lines(spark, early + late), path, KEY, ORDER, ["period"]) == 0
+    merge.merge_batch(spark, lines(spark, early), path, KEY, ORDER, ["period"])
     assert read_committed(spark, path).count() == stored
     assert current(spark, path)[("2020-01", 1)][1] == "new"
 
@@ -63,15 +60,24 @@ def test_newest_wins_and_replays_change_nothing(spark):
 def test_ties_on_delivery_time_take_the_greatest_file(spark):
     path = work_path(spark, "test-ledger")
     rows = [row("s-7_2020-01_a.csv", 1, "from a", FIRST), row("s-7_2020-01_b.csv", 1, "from b", FIRST)]
-    merge.merge_pending(spark, lines(spark, rows), path, KEY, ORDER, "batch", ["period"])
+    merge.merge_pending(spark, lines(spark, rows), path, KEY, ORDER, ["period"])
     assert current(spark, path) == {("2020-01", 1): ("s-7_2020-01_b.csv", "from b")}
 
 
 def test_uncommitted_merge_is_invisible(spark):
     path = work_path(spark, "test-ledger")
     base = [row("s-7_2020-01_2020-02-01_00-00-00.csv", 1, "old", FIRST)]
-    merge.merge_pending(spark, lines(spark, base), path, KEY, ORDER, "batch", ["period"])
-    stray = lines(spark, [row("s-7_2020-01_2020-05-01_00-00-00.csv", 1, "stray", LATER)]).drop(
-        "batch").withColumn(COMMIT_COLUMN, F.lit("never-committed"))
+    merge.merge_pending(spark, lines(spark, base), path, KEY, ORDER, ["period"])
+    stray = lines(spark, [row("s-7_2020-01_2020-05-01_00-00-00.csv", 1, "stray", LATER)]).withColumn(COMMIT_COLUMN, F.lit("never-committed"))
     append_partitioned(stray, path, ["period"])
     assert current(spark, path)[("2020-01", 1)][1] == "old"
+
+
+def test_deliveries_in_any_order_are_all_merged(spark):
+    path = work_path(spark, "test-ledger")
+    middle = row("s-7_2020-02_a.csv", 1, "middle", dt.datetime(2020, 3, 1))
+    same_month = row("s-7_2020-02_b.csv", 2, "same month", dt.datetime(2020, 3, 20))
+    older = row("s-7_2020-01_c.csv", 1, "older", FIRST)
+    for some in ([middle], [middle, same_month], [middle, same_month, older]):
+        assert merge.merge_pending(spark, lines(spark, some), path, KEY, ORDER, ["period"]) == 1
+    assert len(current(spark, path)) == 3

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from helpers import tables_dir
 from ledgerflow.plans import exploration, statements
 from ledgerflow.session import local_path, work_path
 from ledgerflow.sinks import files

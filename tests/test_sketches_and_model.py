@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from helpers import tables_dir
 from ledgerflow.functions.loans import loan_part_id
 from ledgerflow.functions.rules import FC, load_rules
 from ledgerflow.functions.text import digit_shape

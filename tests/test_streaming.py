@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from helpers import tables_dir
 from helpers import FC_DDL
 from ledgerflow.functions.rules import FC, load_rules
 from ledgerflow.operators import bitemporal as bt
