@@ -26,11 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from ledgerflow.llm.coded_words import Ragged, chunk_words, coded_chunks, unpack
+from ledgerflow.llm.coded_words import Ragged, coded_chunks, pack, unpack
 
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Groups that distinct words are dealt into; one group's words are in memory.
+BUCKETS = 512
+
 _SPLIT = regex.compile(PATTERN)
 _LETTERS = r"A-Za-z\xC0-\xD6\xD8-\xF6\xF8-ɏ"
 _RARE = re.compile(rf"[^\t\n\r\x20-\x7E{_LETTERS}]")
@@ -75,19 +78,67 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int], before: str = "") ->
         [field for field in words.schema if field.name != "word"] + [StructField("ids", BinaryType())]))
 
 
+def encode_lists(chunks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """(chunk, codes, sizes, ids): the ids of the words in all chunks' lists.
+
+    A word always falls into the same bucket, and one task works through a
+    bucket's lists of all chunks, so it encodes each distinct word once.
+    Lists travel as a few long values, which takes a third of the space of
+    a row per word.
+    """
+    shared = chunks.sparkSession.sparkContext.broadcast(ranks)
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for c in batch.itertuples():
+                words = np.array(c.words, dtype=object)
+                bucket = (pd.util.hash_array(words, categorize=False) % BUCKETS).astype(int)
+                order = np.argsort(bucket, kind="stable")
+                parts = [p for p in np.split(order, np.cumsum(np.bincount(bucket, minlength=BUCKETS))[:-1]) if len(p)]
+                yield pd.DataFrame({
+                    "bucket": [bucket[p[0]] for p in parts], "chunk": c.chunk,
+                    "codes": [pack(p) for p in parts],
+                    "lengths": [pack(np.array([len(w) for w in words[p]])) for p in parts],
+                    "letters": ["".join(words[p]) for p in parts]})
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bpe, bucket, known = encoder(shared.value), None, {}
+        for batch in batches:
+            sizes, flat = [], []
+            for row in batch.itertuples():
+                if row.bucket != bucket:
+                    bucket, known = row.bucket, {}
+                ends = np.cumsum(unpack(row.lengths)).tolist()
+                found = []
+                for a, b in zip([0, *ends], ends):
+                    word = row.letters[a:b]
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = known[word] = bpe.encode_ordinary(word)
+                    found.append(ids)
+                sizes.append(pack(np.array([len(ids) for ids in found])))
+                flat.append(pack(np.array([i for ids in found for i in ids])))
+            yield pd.DataFrame({"chunk": batch["chunk"], "codes": batch["codes"], "sizes": sizes, "ids": flat})
+
+    lists = chunks.mapInPandas(dealt, "bucket int, chunk string, codes binary, lengths binary, letters string")
+    return (lists.repartition("bucket").sortWithinPartitions("bucket")
+            .mapInPandas(encode, "chunk string, codes binary, sizes binary, ids binary"))
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """(id, token_ids) per document."""
     rows = docs.select(docs[id_col].alias("id"), F.lit(False).alias("mark"), docs[text_col].alias("text"))
     chunks = coded_chunks(rows, pre_tokens).repartition("chunk")
-    words = chunk_words(chunks).select("chunk", "code", "word")
-    encoded = encode_words(words.repartition("word").sortWithinPartitions("word"), ranks)
+    encoded = encode_lists(chunks, ranks)
 
-    def assemble(chunk: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+    def assemble(chunk: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
         row = chunk.iloc[0]
-        if len(words) != len(row["words"]):
+        order, sizes, flat = (np.concatenate([np.empty(0, np.int32), *map(unpack, lists[c])])
+                              for c in ("codes", "sizes", "ids"))
+        if len(order) != len(row["words"]):
             raise ValueError("a chunk's words were not all encoded")
-        ids_of = Ragged(words.sort_values("code")["ids"].tolist(), "<u4")
+        ids_of = Ragged(flat.astype("<u4"), sizes, order)
         ends = np.cumsum(np.frombuffer(row["sizes"], "<u4"), dtype=np.int64)
         codes = unpack(row["codes"])
         ids = [ids_of.gather(codes[a:b]).tobytes() for a, b in zip([0, *ends[:-1]], ends)]

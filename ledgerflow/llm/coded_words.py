@@ -105,10 +105,19 @@ def chunk_words(chunks: DataFrame) -> DataFrame:
 class Ragged:
     """Arrays of different lengths in one, gathered by position."""
 
-    def __init__(self, parts: list[bytes], dtype: str) -> None:
-        self.flat = np.frombuffer(b"".join(parts), dtype)
-        self.sizes = np.array([len(p) for p in parts], np.int64) // self.flat.itemsize
-        self.starts = np.cumsum(self.sizes) - self.sizes
+    def __init__(self, flat: np.ndarray, sizes: np.ndarray, order: np.ndarray | None = None) -> None:
+        """``order`` gives the position of each part, if they are not in order."""
+        sizes = sizes.astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        self.flat, self.sizes, self.starts = flat, sizes, starts
+        if order is not None:
+            self.sizes, self.starts = np.empty_like(sizes), np.empty_like(starts)
+            self.sizes[order], self.starts[order] = sizes, starts
+
+    @classmethod
+    def of_parts(cls, parts: list[bytes], dtype: str) -> Ragged:
+        flat = np.frombuffer(b"".join(parts), dtype)
+        return cls(flat, np.array([len(p) for p in parts], np.int64) // flat.itemsize)
 
     def gather(self, at: np.ndarray) -> np.ndarray:
         """The parts at these positions, one after another."""
