@@ -109,14 +109,16 @@ def spans_of(text: str, tags: np.ndarray) -> list[tuple[int, int, str]]:
 
 def train_tagger(docs: DataFrame, passages: int = SAMPLE_PASSAGES) -> CharTagger | None:
     """A tagger learnt from passages of column ``text`` with digits or at signs."""
-    around = rf"(?s).{{0,{WINDOW // 2}}}[0-9@].{{0,{WINDOW // 2 - 1}}}"
+    # From the start of a word that holds one, so that each word is read once.
+    around = rf"(?s)(?<!\S)[^\s0-9@]*[0-9@].{{0,{WINDOW}}}"
     found = (docs.select(F.explode(F.regexp_extract_all("text", F.lit(around), F.lit(0))).alias("passage"))
              .orderBy(F.xxhash64("passage"), "passage").limit(passages).collect())
     if not found:
         return None
     chars, tags = np.full((len(found), WINDOW), 32, np.int16), np.zeros((len(found), WINDOW), np.int8)
     for i, (text,) in enumerate(found):
-        text = text[:WINDOW]
+        # The place in the window varies, as it does in the texts.
+        text = (" " * (i % (WINDOW // 3)) + text)[:WINDOW]
         chars[i, :len(text)] = number_characters(text)
         tags[i, :len(text)] = tags_of(text, pattern_spans(text))
     return CharTagger.new(1 + 2 * len(KINDS)).train(chars, tags) if tags.any() else None
