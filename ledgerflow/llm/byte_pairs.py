@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from ledgerflow.llm.coded_words import Ragged, coded_chunks, pack, unpack
+from ledgerflow.llm.coded_words import Ragged, coded_chunks, pack, squeeze, unpack, unsqueeze
 
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -99,7 +99,7 @@ def encode_lists(chunks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     "bucket": [bucket[p[0]] for p in parts], "chunk": c.chunk,
                     "codes": [pack(p) for p in parts],
                     "lengths": [pack(np.array([len(w) for w in words[p]])) for p in parts],
-                    "letters": ["".join(words[p]) for p in parts]})
+                    "letters": [squeeze("".join(words[p]).encode()) for p in parts]})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe, bucket, known = encoder(shared.value), None, {}
@@ -109,9 +109,9 @@ def encode_lists(chunks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 if row.bucket != bucket:
                     bucket, known = row.bucket, {}
                 ends = np.cumsum(unpack(row.lengths)).tolist()
-                found = []
+                letters, found = unsqueeze(row.letters).decode(), []
                 for a, b in zip([0, *ends], ends):
-                    word = row.letters[a:b]
+                    word = letters[a:b]
                     ids = known.get(word)
                     if ids is None:
                         ids = known[word] = bpe.encode_ordinary(word)
@@ -120,7 +120,7 @@ def encode_lists(chunks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 flat.append(pack(np.array([i for ids in found for i in ids])))
             yield pd.DataFrame({"chunk": batch["chunk"], "codes": batch["codes"], "sizes": sizes, "ids": flat})
 
-    lists = chunks.mapInPandas(dealt, "bucket int, chunk string, codes binary, lengths binary, letters string")
+    lists = chunks.mapInPandas(dealt, "bucket int, chunk string, codes binary, lengths binary, letters binary")
     return (lists.repartition("bucket").sortWithinPartitions("bucket")
             .mapInPandas(encode, "chunk string, codes binary, sizes binary, ids binary"))
 

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -35,20 +36,29 @@ class Codes(dict):
         return code
 
 
+def squeeze(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor().compress(data)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
+
+
 def pack(codes: np.ndarray) -> bytes:
-    """Numbers below 2**24 as a plane of low bytes, one of middle and one of high bytes.
+    """Numbers below 2**24 as compressed planes of low, middle and high bytes.
 
-    Frequent words have low codes, so the upper planes are mostly zeros,
-    which the shuffle's compression removes.
+    Frequent words have low codes, so few byte values make up most of each
+    plane.  Compression with an entropy coder uses that; the shuffle's own
+    finds only repeated runs, of which there are few.
     """
     planes = codes.astype("<u4").view(np.uint8).reshape(-1, 4)
     if len(codes) and planes[:, 3].any():
         raise ValueError("a chunk holds more than 16 million distinct words")
-    return planes[:, :3].T.tobytes()
+    return squeeze(planes[:, :3].T.tobytes())
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(3, -1).astype(np.int32)
+    planes = np.frombuffer(unsqueeze(packed), np.uint8).reshape(3, -1).astype(np.int32)
     return planes[0] | planes[1] << 8 | planes[2] << 16
 
 
