@@ -20,13 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from ledgerflow.llm.coded_words import Ragged, coded_chunks, pack, squeeze, unpack, unsqueeze
+from ledgerflow.llm.coded_words import Ragged, coded_chunks, pack, pack_words, unpack, unpack_words
 
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -91,15 +92,13 @@ def encode_lists(chunks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for c in batch.itertuples():
-                words = np.array(c.words, dtype=object)
+                words = np.array(unpack_words(c.lengths, c.letters), dtype=object)
                 bucket = (pd.util.hash_array(words, categorize=False) % BUCKETS).astype(int)
                 order = np.argsort(bucket, kind="stable")
                 parts = [p for p in np.split(order, np.cumsum(np.bincount(bucket, minlength=BUCKETS))[:-1]) if len(p)]
-                yield pd.DataFrame({
-                    "bucket": [bucket[p[0]] for p in parts], "chunk": c.chunk,
-                    "codes": [pack(p) for p in parts],
-                    "lengths": [pack(np.array([len(w) for w in words[p]])) for p in parts],
-                    "letters": [squeeze("".join(words[p]).encode()) for p in parts]})
+                yield pd.DataFrame(
+                    [(bucket[p[0]], c.chunk, pack(p), *pack_words(words[p])) for p in parts],
+                    columns=["bucket", "chunk", "codes", "lengths", "letters"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe, bucket, known = encoder(shared.value), None, {}
@@ -108,10 +107,8 @@ def encode_lists(chunks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             for row in batch.itertuples():
                 if row.bucket != bucket:
                     bucket, known = row.bucket, {}
-                ends = np.cumsum(unpack(row.lengths)).tolist()
-                letters, found = unsqueeze(row.letters).decode(), []
-                for a, b in zip([0, *ends], ends):
-                    word = letters[a:b]
+                found = []
+                for word in unpack_words(row.lengths, row.letters):
                     ids = known.get(word)
                     if ids is None:
                         ids = known[word] = bpe.encode_ordinary(word)
@@ -136,7 +133,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
         row = chunk.iloc[0]
         order, sizes, flat = (np.concatenate([np.empty(0, np.int32), *map(unpack, lists[c])])
                               for c in ("codes", "sizes", "ids"))
-        if len(order) != len(row["words"]):
+        if len(order) != len(unpack(row["lengths"])):
             raise ValueError("a chunk's words were not all encoded")
         ids_of = Ragged(flat.astype("<u4"), sizes, order)
         ends = np.cumsum(np.frombuffer(row["sizes"], "<u4"), dtype=np.int64)
@@ -152,10 +149,16 @@ def decode_tokens(token_ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that token ids stand for."""
     tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
 
-    @F.pandas_udf("binary")
-    def of_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decoded(ids: pa.Scalar) -> bytes:
+        return b"".join(map(tokens.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist()))
+
+    @F.arrow_udf("binary")
+    def of_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                             for ids in batch], dtype=object)
+            # Small parts, so that few texts are held twice.
+            parts = (batch.slice(a, 100) for a in range(0, len(batch), 100))
+            yield pa.concat_arrays([pa.array([], pa.binary()), *(
+                pa.array([decoded(ids) if ids.is_valid else None for ids in part], pa.binary())
+                for part in parts)])
 
     return of_ids(token_ids)

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 #: Characters of text after which a chunk ends.
 CHUNK_CHARS = 16_000_000
 
-CHUNKS = "chunk string, ids array<bigint>, marks array<boolean>, sizes binary, codes binary, words array<string>"
+CHUNKS = ("chunk string, ids array<bigint>, marks array<boolean>, sizes binary, codes binary, "
+          "lengths binary, letters binary")
 
 
 class Codes(dict):
@@ -45,21 +46,28 @@ def unsqueeze(data: bytes) -> bytes:
 
 
 def pack(codes: np.ndarray) -> bytes:
-    """Numbers below 2**24 as compressed planes of low, middle and high bytes.
+    """Numbers below 2**32 as compressed planes, from the low to the high bytes.
 
     Frequent words have low codes, so few byte values make up most of each
     plane.  Compression with an entropy coder uses that; the shuffle's own
     finds only repeated runs, of which there are few.
     """
-    planes = codes.astype("<u4").view(np.uint8).reshape(-1, 4)
-    if len(codes) and planes[:, 3].any():
-        raise ValueError("a chunk holds more than 16 million distinct words")
-    return squeeze(planes[:, :3].T.tobytes())
+    return squeeze(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(unsqueeze(packed), np.uint8).reshape(3, -1).astype(np.int32)
-    return planes[0] | planes[1] << 8 | planes[2] << 16
+    planes = np.frombuffer(unsqueeze(packed), np.uint8).reshape(4, -1)
+    return planes.T.copy().view("<u4").ravel().astype(np.int32)
+
+
+def pack_words(words: np.ndarray) -> tuple[bytes, bytes]:
+    """The lengths and the letters of a list of words."""
+    return pack(np.array([len(word) for word in words])), squeeze("".join(words).encode())
+
+
+def unpack_words(lengths: bytes, letters: bytes) -> list[str]:
+    text, ends = unsqueeze(letters).decode(), np.cumsum(unpack(lengths), dtype=np.int64).tolist()
+    return [text[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def _chunk(name: str, rows: list[tuple], seen: dict[str, int], codes: list[np.ndarray]) -> pd.DataFrame:
@@ -69,10 +77,12 @@ def _chunk(name: str, rows: list[tuple], seen: dict[str, int], codes: list[np.nd
     rank = np.empty(len(seen), np.int32)
     rank[order] = np.arange(len(seen), dtype=np.int32)
     words = np.array(list(seen), dtype=object)[order]
+    lengths, letters = pack_words(words)
     sizes = np.array([len(c) for c in codes], "<u4")
     return pd.DataFrame({
         "chunk": [name], "ids": [[r[0] for r in rows]], "marks": [[r[1] for r in rows]],
-        "sizes": [sizes.tobytes()], "codes": [pack(rank[flat])], "words": [words]})
+        "sizes": [sizes.tobytes()], "codes": [pack(rank[flat])],
+        "lengths": [lengths], "letters": [letters]})
 
 
 def coded_chunks(docs: DataFrame, split: Callable[[str], list[str]],
@@ -104,10 +114,11 @@ def chunk_words(chunks: DataFrame) -> DataFrame:
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for c in batch.itertuples():
+                words = unpack_words(c.lengths, c.letters)
                 marked = np.repeat(np.array(c.marks, bool), np.frombuffer(c.sizes, "<u4"))
-                counts = np.bincount(unpack(c.codes)[marked], minlength=len(c.words))
-                yield pd.DataFrame({"chunk": c.chunk, "code": np.arange(len(c.words), dtype=np.int32),
-                                    "word": c.words, "n_marked": counts})
+                counts = np.bincount(unpack(c.codes)[marked], minlength=len(words))
+                yield pd.DataFrame({"chunk": c.chunk, "code": np.arange(len(words), dtype=np.int32),
+                                    "word": words, "n_marked": counts})
 
     return chunks.mapInPandas(listed, "chunk string, code int, word string, n_marked bigint")
 
