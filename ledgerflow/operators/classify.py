@@ -63,22 +63,33 @@ def categorised(df: DataFrame, rules: list[Rule], provider: str) -> DataFrame:
 def classification_audit(
     ledgers: dict[str, DataFrame], rule_sets: dict[str, list[Rule]]
 ) -> DataFrame:
-    """Per provider: rows, total rule matches, unmatched and ambiguous rows,
-    whether matches equal rows, and whether every row has exactly one rule.
+    """Rule coverage (see ``rule_coverage``) of statement rows as they are.
 
     One scan and one global aggregate per provider: the per-row match count
     is a sum of regex flags, so no per-rule pass is needed.
     """
+    return rule_coverage({
+        provider: with_match_count(df, rule_sets[provider], provider)
+        for provider, df in ledgers.items()})
+
+
+def with_match_count(df: DataFrame, rules: list[Rule], provider: str) -> DataFrame:
+    """Rows with ``n_rules``, the number of the provider's rules that match."""
+    return df.withColumn("n_rules", match_count(rules, F.col(RULE_TEXT_COLUMN[provider])))
+
+
+def rule_coverage(counted: dict[str, DataFrame]) -> DataFrame:
+    """Per provider: rows, total rule matches, unmatched and ambiguous rows,
+    whether matches equal rows, and whether every row has exactly one rule,
+    from rows that carry their match count ``n_rules``."""
     parts = []
-    for provider, df in ledgers.items():
-        hits = match_count(rule_sets[provider], F.col(RULE_TEXT_COLUMN[provider]))
+    for provider, df in counted.items():
         parts.append(
-            df.select(hits.alias("hits"))
-            .agg(
+            df.agg(
                 F.count(F.lit(1)).alias("n_rows"),
-                F.coalesce(F.sum("hits"), F.lit(0)).cast("bigint").alias("n_matches"),
-                F.count_if(F.col("hits") == 0).alias("n_unmatched"),
-                F.count_if(F.col("hits") >= 2).alias("n_ambiguous"),
+                F.coalesce(F.sum("n_rules"), F.lit(0)).cast("bigint").alias("n_matches"),
+                F.count_if(F.col("n_rules") == 0).alias("n_unmatched"),
+                F.count_if(F.col("n_rules") >= 2).alias("n_ambiguous"),
             )
             .withColumn("provider", F.lit(provider))
         )
@@ -95,9 +106,13 @@ def unclassified_rows(
 ) -> DataFrame:
     """Distinct rows no rule matches, over the given statement columns,
     sorted by the date ascending with NULL dates first."""
-    hits = match_count(rules, F.col(RULE_TEXT_COLUMN[provider]))
+    return uncovered_rows(with_match_count(df, rules, provider), columns)
+
+
+def uncovered_rows(counted: DataFrame, columns: list[str]) -> DataFrame:
+    """The same from rows that carry their match count ``n_rules``."""
     return (
-        df.filter(hits == 0)
+        counted.filter(F.col("n_rules") == 0)
         .select(*columns)
         .distinct()
         .orderBy(F.col(columns[0]).asc_nulls_first())

@@ -15,8 +15,10 @@ from ledgerflow.functions.money import fc_amount
 from ledgerflow.functions.rules import FC, RS, load_rule_sets, load_rules
 from ledgerflow.operators import classify as cl
 from ledgerflow.operators import reports
+from ledgerflow.operators.merge import newest_per_key
 from ledgerflow.session import work_path
 from ledgerflow.sinks import files
+from ledgerflow.sources import statements as st
 from ledgerflow.sources import tables as t
 
 # Date range of the flagship FC report, both bounds exclusive.
@@ -25,6 +27,11 @@ FLAGSHIP_END = "2016-04-01"
 # Date range of the whole-statement reports, both bounds exclusive.
 FULL_START = "2012-12-31"
 FULL_END = "2020-01-01"
+# Date range of the report on delivered files, both bounds exclusive.
+FILES_START = "2018-03-31"
+FILES_END = "2019-04-01"
+# Last delivery day that the as-of report knows.
+REPORT_AS_OF = "2017-06-30"
 
 
 def _fc_rules(spark: SparkSession, tables_dir: str):
@@ -115,39 +122,87 @@ def account_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# What a statement line says, per provider.
+STATEMENT_COLUMNS = {
+    FC: ["txn_date", "description", "paid_in", "paid_out"],
+    RS: ["txn_date", "market", "rs_type", "item", "amount", "capital", "interest", "fee"],
+}
+
+
+def report_on_statements(
+    fc: DataFrame, rs: DataFrame, type_rules: DataFrame, folder: str, start: str, end: str
+) -> DataFrame:
+    """Run the whole statement job on both providers' lines.
+
+    Writes, under ``folder``: each provider's normalised ledger (labels,
+    signed amount, year, month, number of matching rules), the rule-coverage
+    audit, and the distinct lines no rule matches.  Then reports monthly
+    transfers, interest, fees and recoveries with running totals per
+    provider, between ``start`` and ``end`` (both exclusive).  Everything
+    after the ledgers is derived from them, so each source is read once and
+    the regular expressions run in that one pass.
+    """
+    spark = fc.sparkSession
+    rule_sets = load_rule_sets(type_rules)
+    ledgers = {}
+    for provider, lines, normalise in ((FC, fc, cl.normalise_fc), (RS, rs, cl.normalise_rs)):
+        rules, path = rule_sets[provider], f"{folder}/ledger_{provider.lower()}"
+        files.write_new_parquet(
+            cl.with_match_count(normalise(lines, rules), rules, provider), path)
+        ledgers[provider] = spark.read.parquet(path)
+        files.write_new_parquet(
+            cl.uncovered_rows(ledgers[provider], STATEMENT_COLUMNS[provider]),
+            f"{folder}/unclassified_{provider.lower()}")
+    files.write_new_parquet(cl.rule_coverage(ledgers), f"{folder}/audit")
+    both = [ledger.select(F.lit(provider).alias("provider"), "txn_date", "cat", "amount")
+            for provider, ledger in ledgers.items()]
+    return reports.category_report(both[0].unionByName(both[1]), start, end, by=("provider",))
+
+
 def statement_category_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole statement job for both providers.
+    """The whole statement job over the statement tables."""
+    return report_on_statements(
+        t.fc_statements(spark, tables_dir), t.rs_statements(spark, tables_dir),
+        t.type_rules(spark, tables_dir), work_path(spark, "statement-job"),
+        FULL_START, FULL_END)
+
 
-    Writes, under one new folder: each provider's normalised ledger
-    (labels, signed amount, year, month), the rule-coverage audit, and the
-    distinct rows no rule matches; then reports monthly transfers,
-    interest, fees and recoveries with running totals per provider from
-    the written ledgers, so the regular expressions run once per row.
+def report_on_files(delivered: DataFrame, type_rules: DataFrame, folder: str,
+                    start: str, end: str) -> DataFrame:
+    """The whole statement job over delivered statement files.
+
+    Also writes ``files`` under ``folder``: every file of either provider
+    with the reason for its rejection, or NULL if it was read.
     """
-    base = work_path(spark, "statement-job")
-    rule_sets = load_rule_sets(t.type_rules(spark, tables_dir))
-    fc = t.fc_statements(spark, tables_dir)
-    rs = t.rs_statements(spark, tables_dir)
-    files.write_new_parquet(cl.normalise_fc(fc, rule_sets[FC]), f"{base}/ledger_fc")
-    files.write_new_parquet(cl.normalise_rs(rs, rule_sets[RS]), f"{base}/ledger_rs")
-    files.write_new_parquet(cl.classification_audit({FC: fc, RS: rs}, rule_sets),
-                            f"{base}/audit")
-    files.write_new_parquet(
-        cl.unclassified_rows(fc, rule_sets[FC], FC,
-                             ["txn_date", "description", "paid_in", "paid_out"]),
-        f"{base}/unclassified_fc")
-    files.write_new_parquet(
-        cl.unclassified_rows(rs, rule_sets[RS], RS,
-                             ["txn_date", "market", "rs_type", "item", "amount"]),
-        f"{base}/unclassified_rs")
-    ledgers = [
-        spark.read.parquet(f"{base}/ledger_{p.lower()}").select(
-            F.lit(p).alias("provider"), "txn_date", "cat", "amount")
-        for p in (FC, RS)
+    seen = [
+        st.checked_files(delivered, fmt).select(F.lit(provider).alias("provider"), "file_name", "reason")
+        for provider, fmt in ((FC, st.FC_FORMAT), (RS, st.RS_FORMAT))
     ]
+    files.write_new_parquet(seen[0].unionByName(seen[1]), f"{folder}/files")
+    return report_on_statements(
+        st.load_fc_files(delivered).withColumnRenamed("date", "txn_date"),
+        st.load_rs_files(delivered).withColumnRenamed("date", "txn_date"),
+        type_rules, folder, start, end)
+
+
+def statement_files_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the files of the landing folders to the monthly report."""
+    return report_on_files(
+        t.statement_files(spark, tables_dir), t.type_rules(spark, tables_dir),
+        work_path(spark, "statement-files-job"), FILES_START, FILES_END)
+
+
+def account_category_report_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report per account as it was known at the end of one day: later
+    deliveries, re-exports among them, change nothing."""
+    known = t.fc_statements(spark, tables_dir).filter(
+        F.col("loaded_at") < F.date_add(F.lit(REPORT_AS_OF).cast("date"), 1).cast("timestamp_ntz"))
+    dated = known.withColumn("period", F.split_part("source_file", F.lit("_"), F.lit(2)))
+    ledger = newest_per_key(dated, ("account_id", "period", "line_no"), ("loaded_at", "source_file"),
+                            known.columns + ["period"])
     return reports.category_report(
-        ledgers[0].unionByName(ledgers[1]), FULL_START, FULL_END, by=("provider",)
-    )
+        cl.categorised(ledger, _fc_rules(spark, tables_dir), FC),
+        FULL_START, FULL_END, by=("account_id",))
 
 
 def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,6 +290,14 @@ STATEMENT_CATEGORY_REPORT_SQL = _report_sql(
     f"union all select 'RS', txn_date, cat, amount from ({RS_CATEGORY_SQL})",
     FULL_START, FULL_END, "provider")
 
+ACCOUNT_CATEGORY_REPORT_AS_OF_SQL = _report_sql(
+    FC_CATEGORY_SQL.replace("from fc_transactions t", f"""from (
+      select * from fc_transactions where loaded_at < date '{REPORT_AS_OF}' + 1
+      qualify row_number() over (
+        partition by account_id, split_part(source_file, '_', 2), line_no
+        order by loaded_at desc, source_file desc) = 1) t"""),
+    FULL_START, FULL_END, "account_id")
+
 RUNNING_TOTAL_SQL = """
     select account_id, year, month, net,
       sum(net) over (partition by account_id order by year, month

@@ -82,13 +82,18 @@ def provider_files(files: DataFrame, fmt: StatementFormat) -> DataFrame:
     return files.filter(keep)
 
 
-def rejected_files(files: DataFrame, fmt: StatementFormat) -> DataFrame:
-    """The provider's files whose header is not the expected one."""
-    candidates = provider_files(files, fmt)
+def checked_files(files: DataFrame, fmt: StatementFormat) -> DataFrame:
+    """The provider's files with their header and, for those that are not
+    read, the reason."""
     header = header_of(F.col("content"))
-    return candidates.filter(header != F.lit(fmt.header)).select(
+    return provider_files(files, fmt).select(
         "file_name", header.alias("header"),
-        F.lit("unexpected header").alias("reason"))
+        F.when(header != F.lit(fmt.header), "unexpected header").alias("reason"))
+
+
+def rejected_files(files: DataFrame, fmt: StatementFormat) -> DataFrame:
+    """The provider's files whose header is not the expected one."""
+    return checked_files(files, fmt).filter(F.col("reason").isNotNull())
 
 
 def data_lines(files: DataFrame, fmt: StatementFormat) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pytest
 
 from helpers import tables_dir
-from ledgerflow.plans import landing
+from ledgerflow.plans import landing, statements
 from ledgerflow.sources import statements as st
 from ledgerflow.sources import tables as t
 
@@ -148,3 +148,36 @@ def test_dirty_file_values(spark):
     ]
     assert [r.file_name for r in st.rejected_files(files, st.FC_FORMAT).collect()] == [
         "statement-1_2019-01.csv"]
+
+
+def test_report_on_delivered_files(spark, tmp_path):
+    # Statement lines made up for this test.
+    fc = ('Date,Description,Paid In,Paid Out\n'
+          '2018-04-02,"Moved, ""in""",100.00,\n'
+          '2018-04-03,Fee taken,,1.25\n'
+          '2018-05-01,Nobody knows,7.00,\n')
+    rs = ('Date,Market,Type,Item,Amount,Capital,Interest,Fee\n'
+          '05/04/2018,M,Earned,1,3.00,0,3.00,0\n'
+          '05/04/2018,M,Other,1,3.00,1.00,2.00,0\n'
+          '05/04/2018,M,Other,1,3.00,2.00,1.00,0\n')
+    delivered = spark.createDataFrame(
+        [("inbound/fc", "statement-1_2018-04.csv", fc), ("inbound/fc", "statement-2_2018-04.csv", "Wrong\n1\n"),
+         ("inbound/rs", "lender.csv", rs)], "folder string, file_name string, content string")
+    rules = spark.createDataFrame(
+        [(1, "FC", 1, "MOVE", "Moved", "TRANSFER", "TRANSFER cat"), (2, "FC", 2, "FEE", "Fee", "FEE", "FEE cat"),
+         (3, "RS", 1, "EARN", "Earned", "INTEREST", "INTEREST cat")],
+        "rule_id int, provider string, priority int, provider_type string, pattern string, "
+        "generic_type string, category string")
+    folder = f"{tmp_path}/job"
+    report = statements.report_on_files(delivered, rules, folder, "2018-03-31", "2019-04-01")
+    found = {(r.provider, r.month): (r.cum_bt, r.cum_interest, r.cum_fee) for r in report.collect()}
+    assert found == {("FC", 4): (Decimal("100.00"), None, Decimal("-1.25")),
+                     ("FC", 5): (Decimal("100.00"), None, Decimal("-1.25")),
+                     ("RS", 4): (None, Decimal("3.00"), None)}
+    files = {r.file_name: r.reason for r in spark.read.parquet(f"{folder}/files").collect()}
+    assert files == {"statement-1_2018-04.csv": None, "statement-2_2018-04.csv": "unexpected header",
+                     "lender.csv": None}
+    audit = {r.provider: (r.n_rows, r.n_matches, r.n_unmatched) for r in spark.read.parquet(f"{folder}/audit").collect()}
+    assert audit == {"FC": (3, 2, 1), "RS": (3, 1, 2)}
+    # Lines that differ only in capital and interest are both listed.
+    assert spark.read.parquet(f"{folder}/unclassified_rs").count() == 2
