@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -14,16 +13,17 @@ def write_new_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def append_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+def append_partitioned(df: DataFrame, path: str, keys: Sequence[str], arranged: bool = False) -> None:
     """Append to a Parquet folder partitioned by ``keys``.
 
     Existing files are kept, so appending the same rows twice stores them
     twice.  The rebalance hint lets adaptive execution split a hot key over
-    several tasks instead of writing it from one.
+    several tasks instead of writing it from one.  Rows that the caller has
+    ``arranged`` over tasks are written as they are.
     """
+    rows = df if arranged else df.hint("rebalance", *keys)
     (
-        df.hint("rebalance", *keys)
-        .write.partitionBy(*keys)
+        rows.write.partitionBy(*keys)
         .mode("append")
         .parquet(path)
     )
@@ -53,12 +53,3 @@ def write_report_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a report CSV folder back with the report's own schema."""
     return spark.read.schema(schema).option("header", True).csv(path)
-
-
-def with_typed_nulls(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select ``schema``'s columns, adding absent ones as typed NULLs."""
-    present = set(df.columns)
-    return df.select(*[
-        F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ])
