@@ -2,10 +2,11 @@
 
 A line is boilerplate on a host when it stands beside many different
 contents there.  Its normalised form is hashed, and per host and line the
-distinct documents are counted.  Documents count as one when the rest of
-their lines is the same, judged by the smallest hash among the other
-lines; so the copies of an article do not turn its own lines into
-boilerplate, however many there are.  Lines above the limits are removed,
+distinct documents are counted.  Documents count as one only when all the
+rest of their lines is the same, judged by one hash over the other lines;
+so the copies of an article do not turn its own lines into boilerplate,
+however many there are, and a template of several lines does not hide
+itself.  Lines above the limits are removed,
 and a document is rejected when too little of it is left or when it fails
 the length and repetition rules.
 
@@ -105,22 +106,21 @@ def base_measures(docs: DataFrame) -> DataFrame:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: its hash, its length and a companion.
+    """One row per line with a word: its hash, its length and the document's rest.
 
-    The companion is the smallest hash among the document's other lines
-    (0 if it has none) and stands for the rest of the document.
+    The rest is one hash over the set of the document's other lines (0 if
+    it has none).
     """
     worded = F.filter(lines(F.col("text")), has_word)
     keyed = docs.select(*ROW_KEY, F.transform(worded, lambda line: F.struct(
         line_key(line).alias("line"), F.length(line).alias("chars"))).alias("lines"))
-    lowest = keyed.withColumn("low", F.slice(F.sort_array(F.array_distinct("lines.line")), 1, 2))
-    each = lowest.select(*ROW_KEY, "low", F.posexplode("lines").alias("line_no", "item"))
+    whole = keyed.withColumn("whole", F.aggregate(
+        F.array_distinct("lines.line"), F.lit(0).cast("bigint"), lambda all_lines, line: all_lines.bitwiseXOR(line)))
+    each = whole.select(*ROW_KEY, "whole", F.posexplode("lines").alias("line_no", "item"))
     line = F.col("item.line")
-    other = F.when(line == F.get("low", F.lit(0)), F.get("low", F.lit(1))).otherwise(
-        F.get("low", F.lit(0)))
     return each.select(*ROW_KEY, "line_no", line.alias("line"),
                        F.col("item.chars").alias("line_chars"),
-                       F.coalesce(other, F.lit(0)).alias("companion"))
+                       F.col("whole").bitwiseXOR(line).alias("rest"))
 
 
 def boilerplate_lines(docs: DataFrame, every: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS,
@@ -128,7 +128,7 @@ def boilerplate_lines(docs: DataFrame, every: DataFrame, min_documents: int = MI
     """(host, line) above both limits; ``every`` holds the documents' lines."""
     hosts = docs.groupBy("host").agg(F.count_distinct("text_key").alias("host_documents"))
     seen = every.groupBy("host", "line").agg(
-        F.count_distinct("companion").alias("line_documents"))
+        F.count_distinct("rest").alias("line_documents"))
     often = seen.where(F.col("line_documents") > min_documents)
     hosts = hosts.withColumnRenamed("host", "of_host")
     return (often.join(hosts, often.host.eqNullSafe(hosts.of_host))

@@ -71,6 +71,17 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert not any("Read more" in text for text in texts)
 
 
+def test_boilerplate_of_several_lines_goes(spark):
+    rng = random.Random(3)
+    own = lambda: " ".join(str(rng.random()) for _ in range(30))
+    template = [f"{rng.random()} {rng.random()}" for _ in range(40)]
+    rows = [(i, "\n".join([*template, own(), own(), own()]), "h") for i in range(14)]
+    rows += [(100 + i, f"{own()}\n{own()}", "h") for i in range(126)]
+    kept = quality_rules.clean_documents(spark.createDataFrame(rows, "doc_id int, text string, source string"))
+    texts = {r.doc_id: r.text for r in kept.collect()}
+    assert texts == {i: "\n".join(line for line in text.split("\n") if line not in template) for i, text, _ in rows}
+
+
 def test_benchmark_words_hit(spark, docs):
     items = [("a", " ".join(made_up_texts()[3].split()[:14]).upper()), ("b", "x"), ("c", None), ("b", "x"), (None, "of")]
     table = spark.createDataFrame(items, "item_id string, text string")
