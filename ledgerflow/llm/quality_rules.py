@@ -6,9 +6,9 @@ distinct documents are counted.  Documents count as one only when all the
 rest of their lines is the same, judged by one hash over the other lines;
 so the copies of an article do not turn its own lines into boilerplate,
 however many there are, and a template of several lines does not hide
-itself.  Lines above the limits are removed,
-and a document is rejected when too little of it is left or when it fails
-the length and repetition rules.
+itself.  Lines above the limits are removed, and a document is rejected
+when too little of it is left or when it fails the length and repetition
+rules.
 
 Everything runs on built-in functions.  Only hashes of lines are shuffled
 for the verdicts, never texts, and counts are summed before the shuffle,
@@ -33,8 +33,10 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: A line is boilerplate beside more than this many contents of a host ...
 MIN_LINE_DOCUMENTS = 10
-#: ... that are also more than this share of the host's documents.
+#: ... that are also, for a short line, more than this share of the host's documents.
 MAX_LINE_SHARE = 0.03
+#: Lines of this many characters do not repeat by chance, however large the host is.
+LONG_LINE_CHARS = 40
 #: A document is depleted when less than this share of its characters is left.
 MIN_LEFT_SHARE = 0.2
 
@@ -125,14 +127,19 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 def boilerplate_lines(docs: DataFrame, every: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS,
                       max_share: float = MAX_LINE_SHARE) -> DataFrame:
-    """(host, line) above both limits; ``every`` holds the documents' lines."""
+    """(host, line) above the limits; ``every`` holds the documents' lines.
+
+    Short lines can repeat by chance, the more often the larger the host,
+    so they must also exceed a share of its documents.
+    """
     hosts = docs.groupBy("host").agg(F.count_distinct("text_key").alias("host_documents"))
     seen = every.groupBy("host", "line").agg(
-        F.count_distinct("rest").alias("line_documents"))
+        F.count_distinct("rest").alias("line_documents"), F.min("line_chars").alias("chars"))
     often = seen.where(F.col("line_documents") > min_documents)
     hosts = hosts.withColumnRenamed("host", "of_host")
     return (often.join(hosts, often.host.eqNullSafe(hosts.of_host))
-            .where(F.col("line_documents") > max_share * F.col("host_documents"))
+            .where((F.col("chars") >= LONG_LINE_CHARS)
+                   | (F.col("line_documents") > max_share * F.col("host_documents")))
             .select("host", "line"))
 
 

@@ -82,6 +82,16 @@ def test_boilerplate_of_several_lines_goes(spark):
     assert texts == {i: "\n".join(line for line in text.split("\n") if line not in template) for i, text, _ in rows}
 
 
+def test_long_boilerplate_goes_from_a_large_host(spark):
+    rng = random.Random(4)
+    own = lambda: " ".join(str(rng.random()) for _ in range(60))
+    passage = " ".join(f"made{i}" for i in range(60))
+    rows = [(i, f"{passage}\nYes.\n{own()}" if i < 12 else own(), "h") for i in range(600)]
+    kept = quality_rules.clean_documents(spark.createDataFrame(rows, "doc_id int, text string, source string"))
+    texts = {r.doc_id: r.text for r in kept.collect()}
+    assert texts == {i: text.replace(f"{passage}\n", "") for i, text, _ in rows}
+
+
 def test_benchmark_words_hit(spark, docs):
     items = [("a", " ".join(made_up_texts()[3].split()[:14]).upper()), ("b", "x"), ("c", None), ("b", "x"), (None, "of")]
     table = spark.createDataFrame(items, "item_id string, text string")
