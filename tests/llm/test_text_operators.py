@@ -224,6 +224,19 @@ def test_licence_notices(spark):
     assert {r.id: [n.licence for n in r.notices or []] for r in found} == {1: ["Apache-2.0"], 2: [], 3: []}
 
 
+def test_licence_texts_and_notices_in_running_text(spark):
+    texts = dict(licences.licence_templates()[:10])
+    rows = [(name, f"Some words before.\n{text}\nand after") for name, text in texts.items()]
+    rows += [("wrapped", "# This file is licensed under the Apache\n# License, Version 2.0."),
+             ("inside", "We wrote it in May. It is licensed under the MIT License. Write to us about it."),
+             ("spdx", "x = 1\n// SPDX-License-Identifier: (ISC OR GPL-2.0-only WITH Classpath-exception-2.0)"),
+             ("none", "A driving licence costs more under the new law.")]
+    found = {r.id: {n.licence for n in r.notices} for r in licences.find_licences(
+        spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert found == {name: {name} for name in texts} | {
+        "wrapped": {"Apache-2.0"}, "inside": {"MIT"}, "spdx": {"ISC", "GPL-2.0"}, "none": set()}
+
+
 def test_page_text_with_and_without_an_article(spark):
     menu, notice = "<ul><li>Home and News and Sport and Weather</li></ul>", "<p>All rights on this site are reserved for us</p>"
     rows = [(i, "http://h.com/", f"<body>{menu}<p>{w}{w} story goes {w}way</p>{notice}") for i, w in enumerate("abc")]
