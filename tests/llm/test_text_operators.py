@@ -248,6 +248,15 @@ def test_page_text_with_and_without_an_article(spark):
                    9: "A & B\none two three", 10: "", 11: ""}
 
 
+def test_page_text_keeps_phrases_and_texts_published_twice(spark):
+    menu = "".join(f"<li>{word}</li>" for word in "Home News Sport Weather Travel Food Contact".split())
+    texts = [f"Tale {i} says that at the end of the day it was {i} again" for i in range(20)]
+    texts.append(texts[0])
+    rows = [(i, "http://h.com/", f"<ul>{menu}</ul><p>{text}</p>") for i, text in enumerate(texts)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.id: r.main_text for r in got} == dict(enumerate(texts))
+
+
 def test_empty_tables(spark, ranks):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string, train boolean")
     assert quality_rules.clean_documents(docs).count() == 0
