@@ -8,8 +8,8 @@ window in which it is most central, so the whole text gets one sequence of
 tags, and spans run across window borders.
 
 A span of the tagger must hold a digit or an at sign and as many digits as
-its kind needs.  Windows without either character cannot give a span and
-need no reading; the result is the same.
+its kind needs.  So only windows that reach a word with either character,
+from its first character to its last, are read.
 
 Odd input: NULL and empty texts have no spans; repeated rows stay; with no
 labelled passage to learn from only the patterns apply; an empty table
@@ -43,6 +43,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile("[0-9@]")
+#: A whole word with a hint; group 1 is what stands before the first.
+_HINTED_WORD = re.compile(r"(?<!\S)([^\s0-9@]*+)[0-9@]\S*+")
 
 FOUND = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 
@@ -131,9 +133,10 @@ def tagged_texts(texts: list[str], tagger: CharTagger) -> list[np.ndarray]:
     margin = (WINDOW - STRIDE) // 2
     for i, text in enumerate(texts):
         chars, last = None, -1
-        for hint in _HINT.finditer(text):
-            # A window speaks for its middle; read those within reach of the hint.
-            for k in range(max(last + 1, (hint.start() - margin) // STRIDE), (hint.start() + margin) // STRIDE + 1):
+        for word in _HINTED_WORD.finditer(text):
+            # A window speaks for its middle; read those of the whole word and within reach of its hints.
+            first = max(0, min(word.start(), word.end(1) - margin))
+            for k in range(max(last + 1, first // STRIDE), (word.end() - 1 + margin) // STRIDE + 1):
                 chars = np.pad(number_characters(text), (margin, WINDOW), constant_values=32) if chars is None else chars
                 windows.append(chars[k * STRIDE:k * STRIDE + WINDOW])
                 places.append((i, k * STRIDE))

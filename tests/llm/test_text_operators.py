@@ -205,6 +205,18 @@ def test_personal_data(spark):
     assert all("@" not in got[i] and "555" not in got[i] for i in range(400))
 
 
+def test_long_addresses_are_read_whole():
+    class Tagger:
+        def decode(self, windows):
+            return np.ones(windows.shape, np.int8)
+
+    for before in range(0, 130, 13):
+        address = "é" * 70 + "@" + "b" * 70 + ".org"  # made up for the test
+        text = "w " * before + address + " w" * 200
+        tags, = personal_data.tagged_texts([text], Tagger())
+        assert tags[2 * before:2 * before + len(address)].all() and not tags[-100:].any()
+
+
 def test_archives_round_trip_in_order(spark):
     rows = [(1, "http://b.com/x", "aé"), (2, "http://a.com", "aé"), (3, None, None), (4, "http://b.com/x", ""),
             (5, "http://b.com/x", "x\r\n\r\ny"), (None, "u", "aé")]
