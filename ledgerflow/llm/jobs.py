@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
     benchmark_overlap, byte_pairs, language_score, licences, near_duplicates, page_text,
-    personal_data, quality_rules, web_archive)
+    personal_data, quality_rules, repeated_passages,
+    token_alignment, web_archive)
 from ledgerflow.session import work_path
 
 
@@ -121,3 +122,21 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [count(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def passages_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the long passages that earlier documents hold."""
+    found = repeated_passages.without_repeats(table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = token_alignment.read_files(
+        os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    found = token_alignment.align_tokens(table(spark, tables_dir, "documents"), files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = token_alignment.with_link_counts(found.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          "groups_sha256")
