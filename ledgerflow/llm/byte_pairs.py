@@ -32,8 +32,13 @@ from ledgerflow.llm.coded_words import Ragged, coded_chunks, pack, pack_words, u
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Groups that distinct words are dealt into; one group's words are in memory.
+#: Groups that distinct words are dealt into, at least; more where the session
+#: has more shuffle partitions.
 BUCKETS = 512
+#: Words whose ids a task remembers at once.
+KNOWN_WORDS = 1_000_000
+#: Characters of text per chunk: two Python workers hold a chunk at a time.
+CHUNK_CHARS = 6_000_000
 
 _SPLIT = regex.compile(PATTERN)
 _LETTERS = r"A-Za-z\xC0-\xD6\xD8-\xF6\xF8-ɏ"
@@ -87,15 +92,17 @@ def encode_lists(chunks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Lists travel as a few long values, which takes a third of the space of
     a row per word.
     """
-    shared = chunks.sparkSession.sparkContext.broadcast(ranks)
+    session = chunks.sparkSession
+    shared = session.sparkContext.broadcast(ranks)
+    buckets = max(BUCKETS, int(session.conf.get("spark.sql.shuffle.partitions")))
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for c in batch.itertuples():
                 words = np.array(unpack_words(c.lengths, c.letters), dtype=object)
-                bucket = (pd.util.hash_array(words, categorize=False) % BUCKETS).astype(int)
+                bucket = (pd.util.hash_array(words, categorize=False) % buckets).astype(int)
                 order = np.argsort(bucket, kind="stable")
-                parts = [p for p in np.split(order, np.cumsum(np.bincount(bucket, minlength=BUCKETS))[:-1]) if len(p)]
+                parts = [p for p in np.split(order, np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]) if len(p)]
                 yield pd.DataFrame(
                     [(bucket[p[0]], c.chunk, pack(p), *pack_words(words[p])) for p in parts],
                     columns=["bucket", "chunk", "codes", "lengths", "letters"])
@@ -105,7 +112,7 @@ def encode_lists(chunks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             sizes, flat = [], []
             for row in batch.itertuples():
-                if row.bucket != bucket:
+                if row.bucket != bucket or len(known) > KNOWN_WORDS:
                     bucket, known = row.bucket, {}
                 found = []
                 for word in unpack_words(row.lengths, row.letters):
@@ -126,7 +133,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
                      text_col: str = "text") -> DataFrame:
     """(id, token_ids) per document."""
     rows = docs.select(docs[id_col].alias("id"), F.lit(False).alias("mark"), docs[text_col].alias("text"))
-    chunks = coded_chunks(rows, pre_tokens).repartition("chunk")
+    chunks = coded_chunks(rows, pre_tokens, CHUNK_CHARS).repartition("chunk")
     encoded = encode_lists(chunks, ranks)
 
     def assemble(chunk: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:

@@ -38,7 +38,7 @@ class Codes(dict):
 
 
 def squeeze(data: bytes) -> bytes:
-    return zstandard.ZstdCompressor().compress(data)
+    return zstandard.ZstdCompressor(level=9).compress(data)
 
 
 def unsqueeze(data: bytes) -> bytes:
