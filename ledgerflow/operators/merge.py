@@ -4,8 +4,10 @@ The ledger is an append-only committed table (``ledgerflow.sinks.
 committed``).  A merge appends only the delivered rows that beat the
 ledger's current row for their key, so replaying a delivery appends
 nothing, and the current ledger is the greatest row per key.  Merged
-deliveries are listed beside the ledger, so that a restarted run takes up
-exactly the deliveries that are not in it yet, in whatever order they came.
+deliveries are listed beside the ledger with a digest of their lines, so that
+a restarted run takes up exactly the lines that are not in it yet, in whatever
+order they came.  A delivery that comes in several parts is one entry per
+part.
 """
 
 from __future__ import annotations
@@ -53,36 +55,42 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[
     columns = batch.columns
     candidates = newest_per_key(batch, key, order, columns)
     stored = read_committed(spark, path)
-    if stored is not None:
-        for column in set(partition_by) & set(key):
-            touched = [row[0] for row in batch.select(column).distinct().collect()]
-            stored = stored.where(F.col(column).isin([v for v in touched if v is not None])
-                                  | F.col(column).isNull())
-        stored = newest_per_key(stored, key, order, columns).select(*key, F.struct(*order).alias("_stored"))
-        candidates = (
-            candidates.join(stored, list(key), "left")
-            .filter(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
-            .select(*columns)
-        )
-    return append_committed(spark, candidates, path, partition_by, note)
+    if stored is None:
+        return append_committed(spark, candidates, path, partition_by, note)
+    candidates = candidates.persist()
+    for column in set(partition_by) & set(key):
+        touched = [row[0] for row in candidates.select(column).distinct().collect()]
+        stored = stored.where(F.col(column).isin([v for v in touched if v is not None])
+                              | F.col(column).isNull())
+    stored = newest_per_key(stored, key, order, columns).select(*key, F.struct(*order).alias("_stored"))
+    better = (candidates.join(stored, list(key), "left")
+              .filter(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
+              .select(*columns))
+    commit = append_committed(spark, better, path, partition_by, note)
+    candidates.unpersist()
+    return commit
 
 
 def merge_pending(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str],
                   order: Sequence[str], partition_by: Sequence[str],
                   delivery: Sequence[str] = ("source_file", "loaded_at")) -> int:
-    """Merge every delivery in ``rows`` that was not merged before, in one
-    pass, and return how many there were.
+    """Merge every delivery in ``rows`` that was not merged before with the
+    same lines, in one pass, and return how many there were.
 
     Newest-wins merging is associative, so merging deliveries together
-    equals merging them one by one.  They are listed only after the
-    ledger's commit; a run that stops in between is redone and appends
+    equals merging them one by one, and lines merged again change nothing.
+    So a delivery whose lines come in several batches is merged with each of
+    them, and only an exact repeat is skipped.  Deliveries are listed after
+    the ledger's commit; a run that stops in between is redone and appends
     nothing.
     """
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
+    arrived = rows.groupBy(*delivery).agg(F.count("*").alias("n_lines"), digest.alias("digest"))
     merged = try_read(spark, f"{path}/{DELIVERIES}")
-    pending = rows if merged is None else rows.join(merged, list(delivery), "left_anti").select(*rows.columns)
-    new = pending.select(*delivery).distinct().persist()
+    new = (arrived if merged is None else arrived.join(merged, arrived.columns, "left_anti")).persist()
     count = new.count()
     if count:
+        pending = rows if merged is None else rows.join(new.select(*delivery), list(delivery), "left_semi")
         merge_batch(spark, pending, path, key, order, partition_by)
         new.write.mode("append").parquet(f"{path}/{DELIVERIES}")
     new.unpersist()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.loans import loan_part_id
 from ledgerflow.functions.rules import FC, RS, load_rules
-from ledgerflow.operators import accounts, merge, profiles, quality, sketches, textmodel
+from ledgerflow.operators import accounts, cohorts, merge, profiles, quality, returns, sketches, textmodel
 from ledgerflow.operators import classify as cl
 from ledgerflow.session import work_path
 from ledgerflow.sinks import files
@@ -16,6 +16,8 @@ from ledgerflow.sources import tables as t
 # Seed and fraction of the review sample.
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240101
+# Day on which accounts are valued for their yearly return.
+VALUED_ON = "2019-12-31"
 # Least share of the non-NULL descriptions a frequent shape holds.
 FREQUENT_SHARE = 0.01
 
@@ -102,6 +104,16 @@ def account_return_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.return_summary(_ledger(spark, tables_dir))
 
 
+def account_annual_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money-weighted yearly return of each account with each provider."""
+    return returns.annual_returns(_ledger(spark, tables_dir), VALUED_ON)
+
+
+def loan_cohort_repayment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What came back of the principal lent in each month, by age."""
+    return cohorts.cohort_repayment(cl.categorised(_fc(spark, tables_dir), _fc_rules(spark, tables_dir), FC))
+
+
 def loan_part_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.loan_part_ledger(_fc(spark, tables_dir), _fc_rules(spark, tables_dir))
 
@@ -276,3 +288,32 @@ def amount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.account_segments(_ledger(spark, tables_dir))
+
+LOAN_COHORT_REPAYMENT_SQL = """
+    with lines as (
+      select account_id, date_trunc('month', txn_date)::date as month,
+        coalesce(nullif(regexp_extract(description, 'Loan Part ID ([0-9]+)', 1), ''),
+                 nullif(regexp_extract(description, 'loan part ([0-9]+)', 1), '')) as part,
+        (select r.category from type_rules r where r.provider = 'FC'
+          and regexp_matches(t.description, r.pattern) order by r.priority limit 1) as cat,
+        coalesce(-paid_out, paid_in, 0) as amount
+      from fc_transactions t where txn_date is not null),
+    parts as (
+      select account_id, part, min(month) as cohort, -sum(amount) as lent
+      from lines where part is not null and cat = 'LOAN cat' group by all),
+    cohorts as (select cohort, count(*) as n_parts, sum(lent) as lent from parts group by all),
+    paid as (
+      select cohort, month, sum(amount) as repaid
+      from lines join parts using (account_id, part)
+      where cat in ('REPAYMENT cat', 'RECOVERY cat') and month >= cohort group by all),
+    grid as (
+      select c.*, unnest(generate_series(0, date_diff('month', cohort, (select max(month) from lines))))::int as age
+      from cohorts c),
+    filled as (
+      select g.*, coalesce(p.repaid, 0) as repaid
+      from grid g left join paid p on p.cohort = g.cohort and p.month = g.cohort + to_months(g.age)),
+    summed as (select *, sum(repaid) over (partition by cohort order by age) as cum_repaid from filled)
+    select cohort, age, n_parts, lent, repaid, cum_repaid,
+      case when lent <> 0 then cum_repaid::double / lent::double end as repaid_share
+    from summed
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.session import work_path
 from ledgerflow.sinks import files as sink
 from ledgerflow.sources import statements as st
+from ledgerflow.sources.landing import landing_files
 from ledgerflow.sources import tables as t
 
 
@@ -33,3 +34,16 @@ def rs_folder_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def statement_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.statement_periods(t.statement_files(spark, tables_dir))
+
+
+def statement_folder_scan(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """The FC statement files below the landing folder ``root``.
+
+    Writes the lines to ``target/lines`` and every file found, with a reason
+    if it was rejected, to ``target/files``; returns the written lines.
+    """
+    files = landing_files(spark, root, st.FC_FORMAT)
+    lines = st.load_fc_files(files).drop("line_no")
+    sink.write_new_parquet(lines, f"{target}/lines")
+    sink.write_new_parquet(st.checked_files(files, st.FC_FORMAT), f"{target}/files")
+    return spark.read.schema(lines.schema).parquet(f"{target}/lines")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.functions.rules import FC, load_rules
+from ledgerflow.functions.rules import FC, load_rule_sets, load_rules
 from ledgerflow.session import work_path
 from ledgerflow.sources import tables as t
-from ledgerflow.streaming import jobs
+from ledgerflow.streaming import jobs, landing
 from ledgerflow.streaming.sources import table_stream
 
 
@@ -48,6 +48,14 @@ def stream_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.history_stream(spark, snapshots, history, checkpoint)
 
 
+def stream_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement files of both providers, each loaded once as it lands."""
+    table, checkpoint = _paths(spark, "landing-stream")
+    rules = load_rule_sets(t.type_rules(spark, tables_dir))
+    files = table_stream(spark, tables_dir, t.STATEMENT_FILES)
+    return landing.landing_stream(spark, files, rules, table, checkpoint)
+
+
 # SQL statements of the same results, over views named like the tables.
 
 STREAM_STATEMENT_CLASSIFY_SQL = """

@@ -10,6 +10,7 @@ rejected whole and named in the rejected list.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,12 +83,12 @@ def provider_files(files: DataFrame, fmt: StatementFormat) -> DataFrame:
     return files.filter(keep)
 
 
-def checked_files(files: DataFrame, fmt: StatementFormat) -> DataFrame:
+def checked_files(files: DataFrame, fmt: StatementFormat, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """The provider's files with their header and, for those that are not
     read, the reason."""
     header = header_of(F.col("content"))
     return provider_files(files, fmt).select(
-        "file_name", header.alias("header"),
+        *keep, header.alias("header"),
         F.when(header != F.lit(fmt.header), "unexpected header").alias("reason"))
 
 
@@ -96,22 +97,23 @@ def rejected_files(files: DataFrame, fmt: StatementFormat) -> DataFrame:
     return checked_files(files, fmt).filter(F.col("reason").isNotNull())
 
 
-def data_lines(files: DataFrame, fmt: StatementFormat) -> DataFrame:
-    """(file_name, line_no, fields) of every non-blank data line of the
-    provider's accepted files; line numbers count the header as 1."""
+def data_lines(files: DataFrame, fmt: StatementFormat, keep: Sequence[str] = ("file_name",)) -> DataFrame:
+    """The columns ``keep`` of the file, line_no and the fields of every
+    non-blank data line of the provider's accepted files; line numbers count
+    the header as 1."""
     accepted = provider_files(files, fmt).filter(
         header_of(F.col("content")) == F.lit(fmt.header))
     n_fields = len(fmt.header.split(","))
     ddl = ", ".join(f"f{i} string" for i in range(n_fields))
     lines = accepted.select(
-        "file_name", F.posexplode(_lines(F.col("content"))).alias("pos", "raw"))
+        *keep, F.posexplode(_lines(F.col("content"))).alias("pos", "raw"))
     lines = lines.select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
+        *keep, (F.col("pos") + 1).cast("int").alias("line_no"),
         _clean(F.col("raw")).alias("line"))
     data = lines.filter((F.col("line_no") > 1) & (F.trim("line") != ""))
     parsed = data.withColumn(
         "fields", F.from_csv(F.col("line"), ddl, {"mode": "PERMISSIVE", "escape": '"'}))
-    return parsed.select("file_name", "line_no",
+    return parsed.select(*keep, "line_no",
                          *[F.col(f"fields.f{i}").alias(f"f{i}") for i in range(n_fields)])
 
 
@@ -129,11 +131,11 @@ def _date(c: str, fmt: str) -> Column:
     return F.expr(f"try_to_date({c}, '{fmt}')")
 
 
-def load_fc_files(files: DataFrame) -> DataFrame:
+def load_fc_files(files: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """FC statement lines with the fixed FC schema and the file's period."""
-    lines = data_lines(files, FC_FORMAT)
+    lines = data_lines(files, FC_FORMAT, keep)
     return lines.select(
-        "file_name",
+        *keep,
         statement_period(F.col("file_name")).alias("period"),
         "line_no",
         _date("f0", FC_FORMAT.date_format).alias("date"),
@@ -143,11 +145,11 @@ def load_fc_files(files: DataFrame) -> DataFrame:
     )
 
 
-def load_rs_files(files: DataFrame) -> DataFrame:
+def load_rs_files(files: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """RS export lines with the fixed RS schema and day-first dates."""
-    lines = data_lines(files, RS_FORMAT)
+    lines = data_lines(files, RS_FORMAT, keep)
     return lines.select(
-        "file_name",
+        *keep,
         "line_no",
         _date("f0", RS_FORMAT.date_format).alias("date"),
         _text("f1").alias("market"),

@@ -81,3 +81,16 @@ def test_deliveries_in_any_order_are_all_merged(spark):
     for some in ([middle], [middle, same_month], [middle, same_month, older]):
         assert merge.merge_pending(spark, lines(spark, some), path, KEY, ORDER, ["period"]) == 1
     assert len(current(spark, path)) == 3
+
+
+def test_a_file_that_comes_in_two_batches_is_merged_whole(spark):
+    path = work_path(spark, "test-ledger")
+    name = "s-7_2020-01_2020-02-01_00-00-00.csv"
+    halves = [[row(name, n, f"line {n}", FIRST) for n in part] for part in ((1, 2, 3), (4, 5, 6))]
+    for half in halves:
+        assert merge.merge_pending(spark, lines(spark, half), path, KEY, ORDER, ["period"]) == 1
+    assert set(current(spark, path)) == {("2020-01", n) for n in range(1, 7)}
+    stored = read_committed(spark, path).count()
+    assert merge.merge_pending(spark, lines(spark, halves[0]), path, KEY, ORDER, ["period"]) == 0
+    merge.merge_pending(spark, lines(spark, halves[0] + halves[1]), path, KEY, ORDER, ["period"])
+    assert read_committed(spark, path).count() == stored == 6
