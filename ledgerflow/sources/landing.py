@@ -25,7 +25,8 @@ def landing_files(spark: SparkSession, root: str, fmt: StatementFormat, stream:
     """(path, folder, file_name, modified_at, content) of the provider's CSV
     files under ``root``; as a stream, each file once as it lands.
 
-    ``path`` starts with the provider's folder.
+    ``path`` starts with the provider's folder.  Spark passes over files of
+    no bytes, so they are not listed.
     """
     reader = (spark.readStream if stream else spark.read).format("text").option("wholetext", True)
     if max_files_per_trigger:

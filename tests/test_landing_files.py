@@ -46,8 +46,8 @@ def test_one_wrong_file_does_not_stop_the_others(spark):
                    ("statement-é 1+1 50%", "2018-02", "2018-02-02", "y", "1.00", "2.00"),
                    ("statement-é 1+1 50%", "2018-02", "2018-02-03", None, "None", "None")}
     files = {r.file_name: r.reason for r in spark.read.parquet(f"{target}/files").collect()}
-    assert {name for name, reason in files.items() if reason} == {"statement-swapped.csv", "statement-empty.csv"}
-    assert len(files) == 5
+    assert {name for name, reason in files.items() if reason} == {"statement-swapped.csv"}
+    assert len(files) == 4
 
 
 def test_folder_and_landing_table_give_the_same_lines(spark):
