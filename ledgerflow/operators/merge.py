@@ -55,27 +55,25 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[
     columns = batch.columns
     candidates = newest_per_key(batch, key, order, columns)
     stored = read_committed(spark, path)
-    if stored is None:
-        return append_committed(spark, candidates, path, partition_by, note)
-    candidates = candidates.persist()
-    for column in set(partition_by) & set(key):
-        touched = [row[0] for row in candidates.select(column).distinct().collect()]
-        stored = stored.where(F.col(column).isin([v for v in touched if v is not None])
-                              | F.col(column).isNull())
-    stored = newest_per_key(stored, key, order, columns).select(*key, F.struct(*order).alias("_stored"))
-    better = (candidates.join(stored, list(key), "left")
-              .filter(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
-              .select(*columns))
-    commit = append_committed(spark, better, path, partition_by, note)
-    candidates.unpersist()
-    return commit
+    if stored is not None:
+        for column in set(partition_by) & set(key):
+            touched = [row[0] for row in batch.select(column).distinct().collect()]
+            stored = stored.where(F.col(column).isin([v for v in touched if v is not None])
+                                  | F.col(column).isNull())
+        stored = newest_per_key(stored, key, order, columns).select(*key, F.struct(*order).alias("_stored"))
+        candidates = (
+            candidates.join(stored, list(key), "left")
+            .filter(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
+            .select(*columns)
+        )
+    return append_committed(spark, candidates, path, partition_by, note)
 
 
 def merge_pending(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str],
                   order: Sequence[str], partition_by: Sequence[str],
                   delivery: Sequence[str] = ("source_file", "loaded_at")) -> int:
-    """Merge every delivery in ``rows`` that was not merged before with the
-    same lines, in one pass, and return how many there were.
+    """Merge every delivery in ``rows`` that was not merged before with lines
+    of the same keys, in one pass, and return how many there were.
 
     Newest-wins merging is associative, so merging deliveries together
     equals merging them one by one, and lines merged again change nothing.
@@ -84,7 +82,7 @@ def merge_pending(spark: SparkSession, rows: DataFrame, path: str, key: Sequence
     the ledger's commit; a run that stops in between is redone and appends
     nothing.
     """
-    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
+    digest = F.sum(F.xxhash64(*key).cast("decimal(20,0)"))
     arrived = rows.groupBy(*delivery).agg(F.count("*").alias("n_lines"), digest.alias("digest"))
     merged = try_read(spark, f"{path}/{DELIVERIES}")
     new = (arrived if merged is None else arrived.join(merged, arrived.columns, "left_anti")).persist()
