@@ -2,10 +2,11 @@
 
 Templates are whole licence texts and the notices that authors put under
 their works.  A document is read as one run of lower-case words, so a
-notice may lie within a paragraph or go over several lines.  Wherever a
-telling word pair of a template occurs, the run of the template's length
-around it is compared with the template by the Dice coefficient of their
-word pairs.  Of matches that overlap, the one with the most pairs in common
+notice may lie within a paragraph or go over several lines.  Templates that
+are too long to come close to any run of the document are left out by their
+size.  Wherever a telling word pair of another template occurs, the run of
+the template's length around it is compared with the template by the Dice
+coefficient of their word pairs.  Of matches that overlap, the one with the most pairs in common
 counts.  SPDX-License-Identifier lines are read as they are.
 
 The comparison is one expression over built-in functions: no shuffle, no
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -27,10 +29,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.text import bind, lines
 
 MIN_DICE = 0.8
-#: Telling pairs per template; an edited copy would have to change them all to be missed.
-MAX_ANCHORS = 40
 #: Every template holds one of these; texts without them are not compared.
-HINTS = ("licen", "copyright", "gpl", "apache")
+HINTS = ("licen", "copyright", "gpl", "apache", "cc by", "cc-by", "creative commons")
 
 #: SPDX identifiers and the notices that authors put under their works.
 NOTICES = {
@@ -53,16 +53,24 @@ NOTICES = {
 NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache-2.0"],
     "MIT": ["the MIT License", "an MIT License", "MIT License"],
-    "GPL-3.0": ["the GNU General Public License v3.0", "the GNU GPL version 3", "the GPL version 3", "the GPLv3", "GPL-3.0"],
-    "GPL-2.0": ["the GNU General Public License v2.0", "the GNU GPL version 2", "the GPL version 2", "the GPLv2", "GPL-2.0"],
+    "GPL-3.0": ["the GNU General Public License v3.0", "the GNU GPL version 3", "the GPL version 3", "the GPLv3", "the GPL v3", "GPL-3.0"],
+    "GPL-2.0": ["the GNU General Public License v2.0", "the GNU GPL version 2", "the GPL version 2", "the GPLv2", "the GPL v2", "GPL-2.0"],
     "LGPL-3.0": ["the GNU LGPL version 3", "the LGPL version 3", "the LGPLv3"],
     "AGPL-3.0": ["the GNU AGPL version 3", "the AGPL version 3", "the AGPLv3"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL 2.0 License"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License"],
     "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License"],
-    "CC-BY-4.0": ["a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-4.0": ["a Creative Commons Attribution 4.0 International License", "CC BY 4.0", "a CC BY 4.0 license"],
+    "CC-BY-SA-4.0": ["a Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0", "a CC BY-SA 4.0 license"],
+    "CC-BY-NC-4.0": ["a Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0", "a CC BY-NC 4.0 license"],
+}
+
+#: How notices name a licence elsewhere.
+SHORT_NOTICES = {
+    "Apache-2.0": ["License: Apache-2.0", "License: Apache 2.0", "is Apache 2.0 licensed"],
+    "MIT": ["License: MIT", "is MIT licensed"],
+    "GPL-3.0": ["License: GPL-3.0", "License: GPLv3"],
+    "GPL-2.0": ["License: GPL-2.0", "License: GPLv2"],
 }
 
 MARKS = ".,;:()\"'`\u2018\u2019\u201c\u201d"
@@ -80,7 +88,8 @@ def licence_templates() -> list[tuple[str, str]]:
     texts["AGPL-3.0"] = re.sub("(?i)GNU General Public", "GNU Affero General Public", texts["GPL-3.0"])
     named = [(licence, f"{verb} under {name}") for licence, names in NAMES.items() for name in names
              for verb in ("licensed", "released", "distributed", "available", "under the terms of and")]
-    return [*texts.items(), *NOTICES.items(), *named]
+    short = [(licence, text) for licence, texts in SHORT_NOTICES.items() for text in texts]
+    return [*texts.items(), *NOTICES.items(), *named, *short]
 
 
 def template_pairs(text: str) -> list[str]:
@@ -89,16 +98,26 @@ def template_pairs(text: str) -> list[str]:
     return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
+def least_share(min_dice: float) -> float:
+    """The least share of a template's pairs that a run has in common with it.
+
+    With c pairs in common of n and m, Dice is 2c / (n + m), and c <= n.  The
+    run must have this share of the template's size, too.
+    """
+    return min_dice / (2 - min_dice)
+
+
 def compared(licence: str, text: str, min_dice: float) -> dict:
-    """A template with its longest pairs as anchors, as these are rare elsewhere.
+    """A template with its telling pairs as anchors: one more than a run that
+    is close enough can lack.
 
-    A run that is close enough lacks at most a share of 1 - min_dice of the
-    pairs, so one anchor more than that is enough for short templates.
+    Pairs that the template holds once come first, as they say where the run
+    starts, and among them long ones, as these are rare elsewhere.
     """
     pairs = template_pairs(text)
-    count = min(MAX_ANCHORS, int((1 - min_dice) * len(pairs)) + 1)
-    first = {pair: at for at, pair in reversed(list(enumerate(pairs)))}
-    anchors = sorted(first, key=lambda pair: (-len(pair), pair))[:count]
+    times, first = Counter(pairs), {pair: at for at, pair in reversed(list(enumerate(pairs)))}
+    count = int((1 - least_share(min_dice)) * len(first)) + 1
+    anchors = sorted(first, key=lambda pair: (times[pair], -len(pair), pair))[:count]
     return {"licence": licence, "size": len(pairs), "pairs": list(first),
             "anchors": [{"pair": pair, "at": first[pair]} for pair in anchors]}
 
@@ -131,7 +150,8 @@ def matches(words: Column, templates: list[dict], min_dice: float) -> Column:
 
             return F.filter(F.transform(starts, scored), lambda run: run["dice"] >= min_dice)
 
-        return F.reverse(F.array_sort(F.flatten(F.transform(known, of_template))))
+        near = F.filter(known, lambda template: F.size(template["pairs"]) * least_share(min_dice) <= F.size(pairs))
+        return F.reverse(F.array_sort(F.flatten(F.transform(near, of_template))))
 
     def with_hits(pairs: Column) -> Column:
         hits = F.filter(F.transform(pairs, lambda pair, i: F.struct(pair.alias("pair"), i.alias("at"))),
