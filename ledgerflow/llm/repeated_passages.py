@@ -129,11 +129,17 @@ class ChunkWords:
 
 
 def _distinct(number: int, hashes: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
-    """Each hash once, with the lowest and highest id that has it."""
+    """Each hash once, with the lowest and highest id that has it.
+
+    Rows are ordered by id, as long runs of equal ids take little space on
+    their way through a shuffle.
+    """
     order = np.lexsort((ids, hashes))
     hashes, ids = hashes[order], ids[order]
     first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))[:len(hashes)])
     last = np.append(first[1:], len(hashes))[:len(first)] - 1
+    rows = np.lexsort((ids[last], ids[first]))
+    first, last = first[rows], last[rows]
     return pd.DataFrame({"chunk": number, "hash": hashes[first], "low": ids[first], "high": ids[last]})
 
 
