@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: An offer to a borrower, who is the first group.
 OFFER = r"Loan offer on (.+) - (.+)"
+#: Names up to this size go to every task; more are joined by shuffle.
+BROADCAST_BYTES = 32_000_000
 
 
 def named_in_texts(texts: DataFrame, names: DataFrame) -> DataFrame:
@@ -25,13 +27,15 @@ def named_in_texts(texts: DataFrame, names: DataFrame) -> DataFrame:
     size = F.expr("shiftleft(1, length(bin(length(name))) - 1)")
     rules = names.withColumn("size", size).withColumn("start", F.expr("substring(name, 1, size)"))
     # At most one length per power of two.
-    sizes = sorted(row[0] for row in rules.select("size").distinct().collect())
+    sizes, weight = rules.agg(F.array_sort(F.collect_set("size")), F.sum(F.octet_length("name") + 50)).first()
     if not sizes:
         return texts.select("text", F.lit("").alias("name")).limit(0)
-    pieces = F.array_distinct(F.flatten(F.array(*[
-        F.expr(f"transform(if(length(text) < {n}, array(), sequence(1, length(text) - {n - 1})), "
-               f"i -> substring(text, i, {n}))") for n in sizes])))
-    found = (texts.select("text", F.explode(pieces).alias("start"))
+    if weight <= BROADCAST_BYTES:
+        rules = F.broadcast(rules)
+    # Positions are listed as numbers, so pieces are cut in generated code.
+    placed = (texts.select("text", F.explode(F.array(*map(F.lit, sizes))).alias("size")).filter("length(text) >= size")
+              .select("text", "size", F.expr("explode(sequence(1, length(text) - size + 1))").alias("at")))
+    found = (placed.select("text", F.expr("substring(text, at, size)").alias("start"))
              .join(rules.select("start", "name"), "start").filter(F.contains("text", "name")))
     best = F.min(F.struct((-F.length("name")).alias("order"), "name"))
     return found.groupBy("text").agg(best["name"].alias("name"))

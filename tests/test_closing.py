@@ -5,6 +5,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
+
 from helpers import FC_DDL, RS_DDL, SERIES_DDL, d, m
 from ledgerflow.operators import exports, mentions, valuations, versions
 
@@ -73,7 +75,9 @@ def test_newer_exports_replace_all_their_days(spark):
     assert exports.merged_exports(spark.createDataFrame([], RS_DDL)).count() == 0
 
 
-def test_names_match_a_search_of_all(spark):
+@pytest.mark.parametrize("limit", [0, mentions.BROADCAST_BYTES])
+def test_names_match_a_search_of_all(spark, monkeypatch, limit):
+    monkeypatch.setattr(mentions, "BROADCAST_BYTES", limit)
     rng = random.Random(4)
     names = {"".join(rng.choices("ab é.*", k=rng.randint(1, 9))) for _ in range(60)} | {"x" * 300}
     texts = {"".join(rng.choices("abcd é.*", k=rng.randint(0, 30))) for _ in range(300)} | {"y" + "x" * 4000, "c" * 9}
