@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
-    benchmark_overlap, byte_pairs, language_score, licences, near_duplicates, page_text,
+    attention_model, benchmark_overlap, byte_pairs, language_score, licences, near_duplicates, page_text,
     personal_data, quality_rules, token_edits, web_archive)
 from ledgerflow.llm.components import connected_components
 from ledgerflow.session import work_path
@@ -187,6 +187,31 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, ranks):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) * 1.05
 
 
+def test_word_counts_of_the_language_score(spark, ranks):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(["A", "b\tC", "dé", "É", "#\n", "x" * 40], k=rng.randint(0, 9))) for _ in range(40)]
+    rows = [(i, text, i % 3 > 0) for i, text in enumerate(texts)] + [(90, None, True), (91, "a " * 30_000, False)]
+    plain = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(plain)), None] for i, text, _ in rows}
+    seen = collections.Counter(word for i, _, train in rows if train for word in words[i])
+    total = sum(seen.values())
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, train boolean")
+    got = language_score.score_documents(frame, ranks).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        own = words[r.id]
+        base = sum(np.log10((seen[word] + 1) / (total + len(seen) + 1)) for word in own)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(word in seen for word in own), total)
+        assert r.base_score == pytest.approx(base) and np.isfinite(r.score)
+
+
+def test_neighbours_are_counted_on_both_sides():
+    flat = np.array([1, 2, 1, 2, 3])
+    table = attention_model.neighbour_counts(flat, np.array([2, 1]), 5).reshape(2, 2, -1)
+    assert table[0, 0, 1] == 2 and table[0, 1, 1] == 1 and table[0, 1, -1] == 1 and table[1, 0, 0] == 1
+    assert table.sum() == 4 + 3
+
+
 def test_personal_data(spark):
     rng = random.Random(5)
     rows = []
