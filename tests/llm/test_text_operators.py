@@ -285,6 +285,14 @@ def test_page_text_with_and_without_an_article(spark):
                    9: "A & B\none two three", 10: "", 11: ""}
 
 
+def test_page_text_leaves_out_comments_marked_up_as_articles():
+    comment = '<article class="user comment-body"><p>Nice</p><article class="comment">Yes</article> me too</article>'
+    page = f'<article class="has-sidebar"><p>One</p><div class="with-ads">Two</div>{comment}<p>Three</p></article>'
+    assert page_text.page_blocks(page) == (True, ["One", "Two", "Three"])
+    page = f'<article>One</article><section class="comments">{comment} more</section><article>Two</article>'
+    assert page_text.page_blocks(page) == (True, ["One", "Two"])
+
+
 def test_page_text_keeps_phrases_and_texts_published_twice(spark):
     menu = "".join(f"<li>{word}</li>" for word in "Home News Sport Weather Travel Food Contact".split())
     texts = [f"Tale {i} says that at the end of the day it was {i} again" for i in range(20)]
