@@ -75,6 +75,29 @@ def test_newer_exports_replace_all_their_days(spark):
     assert exports.merged_exports(spark.createDataFrame([], RS_DDL)).count() == 0
 
 
+def test_exports_of_any_range_replace_like_a_search_of_all(spark):
+    rng = random.Random(7)
+    first = dt.date(2019, 11, 20)
+    rows = []
+    for number in range(60):
+        begin = first + dt.timedelta(rng.randrange(120))
+        end = begin + dt.timedelta(rng.choice([-1, 0, 5, 40, 90, 30_000]))
+        loaded = dt.datetime(2021, 1, rng.randint(1, 9))
+        rows += [(f"{number}_{begin}_{end}.csv", no, number % 3, first + dt.timedelta(rng.randrange(150)),
+                  "m", "t", "i", m("1.00"), None, None, None, loaded) for no in range(8)]
+    exports_of = {(r[2], r[0], r[11]) for r in rows}
+
+    def replaced(row):
+        return any(account == row[2] and name.split("_")[1] <= str(row[3]) <= name.split("_")[2][:10]
+                   and (loaded, name) > (row[11], row[0]) for account, name, loaded in exports_of)
+
+    merged = exports.merged_exports(spark.createDataFrame(rows, RS_DDL))
+    want = sorted(row[:2] for row in rows if not replaced(row))
+    assert sorted(tuple(r[:2]) for r in merged.collect()) == want and 0 < len(want) < len(rows)
+    # Lists of days with names are never gathered for a broadcast, however well they compress.
+    assert "BroadcastHashJoin" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("limit", [0, mentions.BROADCAST_BYTES])
 def test_names_match_a_search_of_all(spark, monkeypatch, limit):
     monkeypatch.setattr(mentions, "BROADCAST_BYTES", limit)
