@@ -114,6 +114,16 @@ def test_names_match_a_search_of_all(spark, monkeypatch, limit):
     assert len(got) == len(want) < len(texts) and dict(map(tuple, got)) == want
 
 
+def test_only_whole_names_leave_a_text(spark):
+    """However many names begin alike, and however many pieces a text has."""
+    names = [f"Common Trading {i:05}" for i in range(1500)]
+    texts = [f"Paid to {name} today" for name in names] + ["Common Trading fee " * 9] * 500
+    found = mentions.named_pieces(spark.createDataFrame([(text,) for text in texts], "text string"),
+                                  spark.createDataFrame([(name,) for name in names], "name string"))
+    pieces = [tuple(row) for row in found.collect()]
+    assert set(zip(texts, names)) <= set(pieces) and len(pieces) < 1.1 * len(names)
+
+
 def test_ledger_without_offers_names_nobody(spark):
     rows = [("f", 1, 1, None, "Loan offer to Ann - 1", None, m("2.00"), None), ("f", 2, 1, None, None, None, None, None)]
     assert mentions.borrower_exposure(spark.createDataFrame(rows, FC_DDL)).count() == 0
