@@ -30,10 +30,15 @@ def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
 
     Line keys carry one or a few rows each, so a map-side partial
     aggregate would not shrink anything; one shuffle by key and a sort
-    inside each partition is the cheaper plan.
+    inside each partition is the cheaper plan.  The last key column numbers
+    the lines of a statement.  These are sent together, as their repeated
+    names and dates then compress to much less.
     """
     w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
-    ranked = df.select(*columns).withColumn("_rank", F.row_number().over(w))
+    rows = df.select(*columns)
+    if len(key) > 1:
+        rows = rows.repartition(*key[:-1])
+    ranked = rows.withColumn("_rank", F.row_number().over(w))
     return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 
@@ -53,19 +58,18 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[
     partitions that the batch touches are read.
     """
     columns = batch.columns
-    candidates = newest_per_key(batch, key, order, columns)
     stored = read_committed(spark, path)
-    if stored is not None:
-        for column in set(partition_by) & set(key):
-            touched = [row[0] for row in batch.select(column).distinct().collect()]
-            stored = stored.where(F.col(column).isin([v for v in touched if v is not None])
-                                  | F.col(column).isNull())
-        stored = newest_per_key(stored, key, order, columns).select(*key, F.struct(*order).alias("_stored"))
-        candidates = (
-            candidates.join(stored, list(key), "left")
-            .filter(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
-            .select(*columns)
-        )
+    if stored is None:
+        return append_committed(spark, newest_per_key(batch, key, order, columns), path, partition_by, note)
+    for column in set(partition_by) & set(key):
+        touched = [row[0] for row in batch.select(column).distinct().collect()]
+        stored = stored.where(F.col(column).isin([v for v in touched if v is not None])
+                              | F.col(column).isNull())
+    # Of stored rows only what decides is sent along; they win ties.
+    both = batch.withColumn("_stored", F.lit(False)).unionByName(
+        stored.select(*dict.fromkeys([*key, *order]), F.lit(True).alias("_stored")), allowMissingColumns=True)
+    newest = newest_per_key(both, key, [*order, "_stored"], [*columns, "_stored"])
+    candidates = newest.filter("not _stored").select(*columns)
     return append_committed(spark, candidates, path, partition_by, note)
 
 
@@ -88,7 +92,12 @@ def merge_pending(spark: SparkSession, rows: DataFrame, path: str, key: Sequence
     new = (arrived if merged is None else arrived.join(merged, arrived.columns, "left_anti")).persist()
     count = new.count()
     if count:
-        pending = rows if merged is None else rows.join(new.select(*delivery), list(delivery), "left_semi")
+        pending = rows
+        if merged is not None:
+            # Lines outside the range of the new deliveries are left out before any shuffle.
+            for c in delivery:
+                pending = pending.filter(F.col(c).between(new.agg(F.min(c)).scalar(), new.agg(F.max(c)).scalar()))
+            pending = pending.join(new.select(*delivery), list(delivery), "left_semi")
         merge_batch(spark, pending, path, key, order, partition_by)
         new.write.mode("append").parquet(f"{path}/{DELIVERIES}")
     new.unpersist()

@@ -94,3 +94,16 @@ def test_a_file_that_comes_in_two_batches_is_merged_whole(spark):
     assert merge.merge_pending(spark, lines(spark, halves[0]), path, KEY, ORDER, ["period"]) == 0
     merge.merge_pending(spark, lines(spark, halves[0] + halves[1]), path, KEY, ORDER, ["period"])
     assert read_committed(spark, path).count() == stored == 6
+
+
+def test_lines_of_a_statement_are_sent_together(spark):
+    rows = [(f"s-{account}_2020-01_2020-02-01_00-00-00.csv", line, account, None, "x", None, None, FIRST)
+            for account in range(20) for line in range(1, 11)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        newest = merge.newest_per_key(lines(spark, rows), KEY, ORDER, COLUMNS)
+        places = newest.select("account_id", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(places) == 20 and len({place.task for place in places}) > 1
