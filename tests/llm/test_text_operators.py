@@ -205,6 +205,22 @@ def test_word_counts_of_the_language_score(spark, ranks):
         assert r.base_score == pytest.approx(base) and np.isfinite(r.score)
 
 
+def test_language_model_learns_from_every_window(monkeypatch):
+    rng, used = np.random.default_rng(7), set()
+    parts = [[rng.integers(0, 60, size) for size in rng.integers(1, 3000, 200)] for _ in range(2)]
+    known = attention_model.AttentionModel.gradients
+
+    def noted(model, inputs, targets):
+        used.update(row.tobytes() for row in np.hstack([inputs, targets]))
+        return known(model, inputs, targets)
+
+    monkeypatch.setattr(attention_model.AttentionModel, "gradients", noted)
+    for turn in range(3):
+        count = attention_model.AttentionModel.new().train(iter(parts), 0.01, turn, 3)
+    wanted = [np.hstack(attention_model.windows(texts)[:2]) for texts in parts]
+    assert count == sum(map(len, wanted)) and used == {row.tobytes() for rows in wanted for row in rows}
+
+
 def test_neighbours_are_counted_on_both_sides():
     flat = np.array([1, 2, 1, 2, 3])
     table = attention_model.neighbour_counts(flat, np.array([2, 1]), 5).reshape(2, 2, -1)
