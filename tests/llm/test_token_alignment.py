@@ -70,6 +70,21 @@ def test_groups_and_counts_equal_a_plain_search(spark, monkeypatch, chunk_chars)
     assert sorted(map(str, got)) == sorted(map(str, expected(rows)))
 
 
+def test_equal_pieces_are_tokenized_once():
+    class Counting(token_alignment.Pair):
+        def encode(self, texts):
+            seen.extend(texts)
+            return super().encode(texts)
+
+    seen, pair = [], Counting(*token_alignment.read_files(*PATHS))
+    texts = ["the cat and the dog ", "", "the\n  cat\xa0 and", "  the  dog", " "] * 3
+    for part, frame in token_alignment.aligned_by_piece(texts, pair):
+        whole = token_alignment.aligned(texts[part], token_alignment.Pair(*token_alignment.read_files(*PATHS)))
+        assert frame["groups"].tolist() == whole["groups"].tolist()
+        assert frame["n_links"].tolist() == whole["n_links"].tolist()
+    assert len(seen) == len(set(seen)) and "the" in seen
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     alignments = token_alignment.align_tokens(docs, token_alignment.read_files(*PATHS))
