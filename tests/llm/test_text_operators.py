@@ -318,6 +318,35 @@ def test_page_text_keeps_phrases_and_texts_published_twice(spark):
     assert {r.id: r.main_text for r in got} == dict(enumerate(texts))
 
 
+def test_page_text_compares_all_pages_of_a_host_by_suffix_arrays(spark):
+    """Pages are made up from few blocks, so that runs of all lengths recur by chance."""
+    rng = random.Random(4)
+    pages = [rng.choices(["a", "b c", "d e f", "g h i j"], k=rng.randint(0, 7)) for _ in range(60)]
+    pages += pages[:9]
+    tags = [("<article>", "</article>") if i % 3 == 0 else ("<div>", "</div>") for i in range(len(pages))]
+    rows = [(i, f"http://h{i % 2}.com/{i}", "".join(f"<p>{b}</p>" for b in blocks).join(tags[i]))
+            for i, blocks in enumerate(pages)]
+
+    def runs(blocks):
+        return {(a, b) for a in range(len(blocks)) for b in range(a + 1, len(blocks) + 1)
+                if len(" ".join(blocks[a:b]).split()) >= 6}
+
+    wanted = {}
+    for i, blocks in enumerate(pages):
+        alike = {tuple(p) for j, p in enumerate(pages) if j % 2 == i % 2 and (j % 3 == 0) == (i % 3 == 0)}
+        gone = set()
+        for a, b in runs(blocks):
+            on = sum(any(list(p[k:k + b - a]) == blocks[a:b] for k in range(len(p))) for p in alike)
+            if on >= max(3, len(alike) ** 0.5):
+                gone |= set(range(a, b))
+        kept = [block for k, block in enumerate(blocks) if k not in gone or i % 3 == 0]
+        wanted[i] = ("\n".join(kept), len(gone))
+    assert {bool(n) for i, (_, n) in wanted.items() if i % 3 == 0} == {True, False}
+    frame = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(3)
+    got = {r.id: (r.main_text, r.n_repeated) for r in page_text.extract_text(frame).collect()}
+    assert got == wanted
+
+
 def test_empty_tables(spark, ranks):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string, train boolean")
     assert quality_rules.clean_documents(docs).count() == 0
