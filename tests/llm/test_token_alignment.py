@@ -85,6 +85,21 @@ def test_equal_pieces_are_tokenized_once():
     assert len(seen) == len(set(seen)) and "the" in seen
 
 
+def test_short_texts_are_encoded_together():
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    texts = ["the", "cat's", "sat\n", "on", " the", "", "mat. ", "12", "\xa0x"]
+    pair = token_alignment.Pair(*token_alignment.read_files(*PATHS))
+    alone = [pair.encode([text])[0][0].tolist() for text in texts]
+    seen, tokenizer, pair.a = [], pair.a, Recorder()
+    ids, sizes = pair.encode(texts)[0]
+    assert ids.tolist() == sum(alone, []) and sizes.tolist() == [len(some) for some in alone]
+    assert seen == [" the cat's sat\n", " on  the mat. ", " 12 \xa0x"]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     alignments = token_alignment.align_tokens(docs, token_alignment.read_files(*PATHS))
