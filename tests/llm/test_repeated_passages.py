@@ -67,3 +67,11 @@ def test_word_hashes_do_not_depend_on_place():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert repeated_passages.without_repeats(docs).count() == 0
+
+
+def test_lists_take_little_more_than_the_steps_between_hashes():
+    rng = np.random.default_rng(1)
+    hashes, ids = rng.integers(0, 1 << 64, 100_000, np.uint64), np.sort(rng.integers(0, 1000, 100_000))
+    size = lambda found: found.lists(1, 50)[["hashes", "ids"]].map(len).to_numpy().sum() / len(hashes)
+    assert size(repeated_passages.Distinct(hashes & repeated_passages.ANCHOR_PART, np.zeros_like(ids))) < 4.5
+    assert size(repeated_passages.Distinct(hashes, ids)) < 9.5
