@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
-    attention_model, benchmark_overlap, byte_pairs, language_score, licences, near_duplicates, page_text,
+    attention_model, benchmark_overlap, byte_pairs, coded_words, language_score, licences, near_duplicates, page_text,
     personal_data, quality_rules, token_edits, web_archive)
 from ledgerflow.llm.components import connected_components
 from ledgerflow.session import work_path
@@ -205,6 +205,27 @@ def test_word_counts_of_the_language_score(spark, ranks):
         assert r.base_score == pytest.approx(base) and np.isfinite(r.score)
 
 
+def test_lists_of_lower_case_words():
+    texts = ["The end\tthe\x0b END. ", None, "", " \n ", "É é\xa0x \x1cA\u2003b", "the"]
+    words, codes = coded_words.lower_words(texts)
+    assert [[words[code] for code in text] for text in codes] == [
+        [word.decode() for word in (text or "").encode().lower().split()] for text in texts]
+    assert len(set(words)) == len(words) and words[:2] == ["the", "end"]
+
+
+def test_equal_words_of_all_chunks_meet_in_one_part(spark):
+    rows = [(i, i % 2 > 0, f"one two two w{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "id bigint, mark boolean, text string").repartition(3)
+    lists = coded_words.word_lists(coded_words.lower_chunks(docs, 40), 5).toPandas()
+    parts, marked = collections.defaultdict(set), collections.Counter()
+    for row in lists.itertuples():
+        for word, n in zip(coded_words.unpack_words(row.lengths, row.letters), coded_words.unpack(row.marked)):
+            parts[word].add(row.part)
+            marked[word] += n
+    assert all(len(found) == 1 for found in parts.values()) and lists["chunk"].nunique() > 3
+    assert (marked["one"], marked["two"], marked["w1"], marked["w2"]) == (6, 12, 1, 0) and len(parts) == 14
+
+
 def test_language_model_learns_from_every_window(monkeypatch):
     rng, used = np.random.default_rng(7), set()
     parts = [[rng.integers(0, 60, size) for size in rng.integers(1, 3000, 200)] for _ in range(2)]
