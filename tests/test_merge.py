@@ -96,6 +96,42 @@ def test_a_file_that_comes_in_two_batches_is_merged_whole(spark):
     assert read_committed(spark, path).count() == stored == 6
 
 
+def test_a_merge_reads_its_lines_three_times(spark):
+    path, read = work_path(spark, "test-ledger"), spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        read.add(1)
+        return line
+
+    rows = [row(f"s-7_2020-0{month}_x.csv", 1, "x", dt.datetime(2020, month + 1, 1)) for month in range(1, 6)]
+    merge.merge_pending(spark, lines(spark, rows[:2]), path, KEY, ORDER, ["period"])
+    source = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), FC_DDL, verifySchema=False)
+    merge.merge_pending(spark, quality.with_line_key(source).select(*COLUMNS), path, KEY, ORDER, ["period"])
+    # For the deliveries, the touched periods and the merge itself.
+    assert read.value == 3 * len(rows)
+    assert len(current(spark, path)) == 5
+
+
+def test_new_deliveries_around_a_merged_one(spark):
+    path = work_path(spark, "test-ledger")
+    older, middle, newer = (row(f"s-7_2020-0{n}_x.csv", 1, "x", dt.datetime(2020, n + 1, 1)) for n in (1, 2, 3))
+    assert merge.merge_pending(spark, lines(spark, [middle]), path, KEY, ORDER, ["period"]) == 1
+    assert merge.merge_pending(spark, lines(spark, [older, middle, newer]), path, KEY, ORDER, ["period"]) == 2
+    assert read_committed(spark, path).count() == len(current(spark, path)) == 3
+
+
+def test_lines_without_a_delivery_time(spark):
+    path = work_path(spark, "test-ledger")
+    timeless = [row(f"s-7_2020-0{n}_x.csv", 1, "timeless", None) for n in (1, 2)]
+    timed = [row("s-7_2020-03_x.csv", 1, "timed", FIRST), row("s-7_2020-04_x.csv", 1, "timed", LATER)]
+    # The first merge takes such lines, later ones count their delivery but leave them out.
+    assert merge.merge_pending(spark, lines(spark, [timeless[0], timed[0]]), path, KEY, ORDER, ["period"]) == 2
+    assert merge.merge_pending(spark, lines(spark, timeless + timed), path, KEY, ORDER, ["period"]) == 3
+    assert set(current(spark, path)) == {("2020-01", 1), ("2020-03", 1), ("2020-04", 1)}
+    assert merge.merge_pending(spark, lines(spark, timeless), path, KEY, ORDER, ["period"]) == 2
+    assert len(current(spark, path)) == 3
+
+
 def test_lines_of_a_statement_are_sent_together(spark):
     rows = [(f"s-{account}_2020-01_2020-02-01_00-00-00.csv", line, account, None, "x", None, None, FIRST)
             for account in range(20) for line in range(1, 11)]
