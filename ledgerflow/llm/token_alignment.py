op12_token_alignment: count links of common pairs where the documents are

Symptom: the links of every document were shuffled to meet their counts, 1.19 times the input.
Evidence: on 0.51 GB of documents 605 MB were shuffled, 550 MB of them lists of links. On 51,282 documents, the half of the pairs with at least a millionth of all links has 99.6% of the links.
Fix: the counts of such pairs, at most a million at any data size, are broadcast and added up without a shuffle. Only links of rarer pairs are sent to meet their counts.
Effect: at 0.6 GB of input CPU 1060 -> 1033 s, shuffle 0.61 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.37 GB, longest task 76 -> 77 s, peak JVM execution memory of a task 144 -> 69 MB; at 6 GB of input CPU 8288 -> 7457 s, shuffle 6.12 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 16.32 -> 13.71 GB, longest task 172 -> 186 s, peak JVM execution memory of a task 178 -> 126 MB; with hot keys, at 0.6 GB of input CPU 417 -> 362 s, shuffle 0.37 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.66 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 106 -> 69 MB.

@@ -11,8 +11,9 @@ So each distinct piece between such places is tokenized and aligned once per
 chunk of documents, and the texts are put together from their pieces.
 
 How many documents link a pair of ids is counted over the whole table.  A
-chunk of documents sends each of its pairs once and gets the counts back,
-so a pair that every document holds costs one row per chunk.
+chunk of documents sends each of its pairs once, so a pair that every document
+holds costs one row per chunk.  Every task gets the counts of common pairs;
+those of other pairs go back to the chunks that hold them.
 
 Odd input: NULL and empty texts have no tokens, nor do texts that a
 tokenizer does not give back byte by byte; strings that name special tokens
@@ -30,6 +31,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -44,6 +46,9 @@ from ledgerflow.llm.text_chunks import CHUNK_CHARS, numbers
 SLICE_CHARS = 500_000
 #: Characters of short texts that tokenizer A gets as one.
 JOINED_CHARS = 2_000
+#: Pairs of ids with at least this share of all links are common. There are at most 1 / COMMON_SHARE of
+#: them, however many documents there are, so that every task can hold their counts.
+COMMON_SHARE = 1e-6
 #: Long texts are cut here for tokenizer A, whose tokens never span this place.
 _CUT = re.compile(r"(?<=[A-Za-z0-9]) (?=[A-Za-z0-9])")
 #: Spaces and what follows them; white space before a space belongs to the same piece, as do spaces at the end.
@@ -298,12 +303,35 @@ def _codes(values: pd.Series, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(values), kind)
 
 
-def with_link_counts(alignments: DataFrame) -> DataFrame:
+def counted(docs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """``n_best`` and ``count_sum`` over those links of ``docs`` that are in ``known``, and the other links.
+
+    ``known`` is sorted by pair.
+    """
+    codes, times = _codes(docs["pairs"], "<i8"), _codes(docs["times"], "<u4")
+    of_doc = np.repeat(np.arange(len(docs)), docs["times"].map(len).to_numpy(np.int64) // 4)
+    pairs = known["pair"].to_numpy(np.int64)
+    place = np.searchsorted(pairs, codes)
+    there = np.append(pairs, -1)[place] == codes
+    found = {}
+    for name, values in {"n_best": known["best"], "count_sum": known["count"]}.items():
+        found[name] = np.zeros(len(docs), np.int64)
+        np.add.at(found[name], of_doc[there], values.to_numpy(np.int64)[place[there]] * times[there].astype(np.int64))
+    stops = np.cumsum(np.bincount(of_doc[~there], minlength=len(docs))).tolist()
+    for name, values in {"pairs": codes[~there], "times": times[~there]}.items():
+        found[name] = [values[i:j].tobytes() for i, j in zip([0, *stops], stops)]
+    return pd.DataFrame(found)
+
+
+def with_link_counts(alignments: DataFrame, common_share: float = COMMON_SHARE) -> DataFrame:
     """``alignments`` with ``n_best`` and ``count_sum`` in place of their pairs.
 
     A pair's count is the number of documents that link it.  ``count_sum``
     adds the counts of a document's links; ``n_best`` counts the links that
     no other partner of their A id exceeds.
+
+    Most links are of few pairs.  The counts of these go to every task, so
+    that only links of rarer pairs are sent to meet their counts.
     """
     rows = stored(alignments, "alignments")
 
@@ -313,28 +341,40 @@ def with_link_counts(alignments: DataFrame) -> DataFrame:
                 codes, count = np.unique(_codes(some["pairs"], "<i8"), return_counts=True)
                 yield pd.DataFrame({"chunk": chunk, "pair": codes, "docs": count})
 
-    held = rows.select("chunk", "pairs").mapInPandas(listed, "chunk bigint, pair bigint, docs bigint")
-    counts = stored(held.groupBy("pair").agg(F.sum("docs").alias("count")), "pair-counts")
+    def held(docs: DataFrame) -> DataFrame:
+        return docs.select("chunk", "pairs").mapInPandas(listed, "chunk bigint, pair bigint, docs bigint")
+
+    counts = stored(held(rows).groupBy("pair").agg(F.sum("docs").alias("count")), "pair-counts")
     a_id = F.shiftright("pair", 32).alias("a_id")
     most = counts.groupBy(a_id).agg(F.max("count").alias("most"))
     judged = (counts.withColumn("a_id", a_id).join(most, "a_id")
               .select("pair", "count", (F.col("count") == F.col("most")).alias("best")))
-    back = held.select("chunk", "pair").distinct().join(judged, "pair")
+    is_common = F.col("count") >= common_share * (counts.agg(F.sum("count")).first()[0] or 0)
+    common = rows.sparkSession.sparkContext.broadcast(
+        judged.filter(is_common).toArrow().to_pandas().sort_values("pair"))
 
-    passed = [field for field in rows.schema if field.name not in ("chunk", "pairs", "times")]
-    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in passed)
+    def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Chunk by chunk, as a batch can hold any number of links.
+            cuts = (np.flatnonzero(np.diff(batch.column("chunk").to_numpy())) + 1).tolist()
+            for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                part = batch.slice(start, end - start)
+                found = counted(part.select(["pairs", "times"]).to_pandas(), common.value)
+                columns = dict(zip(part.schema.names, part.columns)) | {
+                    name: pa.array(found[name], part.schema.field(name).type) for name in found}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    sums = ("n_best", "count_sum")
+    partly = rows.select("*", *[F.lit(0).cast("bigint").alias(name) for name in sums])
+    rest = stored(partly.mapInArrow(count_common, partly.schema), "rare-links")
+    back = held(rest).select("chunk", "pair").distinct().join(judged.filter(~is_common), "pair")
+    passed = [field for field in rest.schema if field.name not in ("chunk", "pairs", "times")]
 
     def summed(docs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = known.sort_values("pair")
-        place = np.searchsorted(known["pair"].to_numpy(), _codes(docs["pairs"], "<i8"))
-        times = _codes(docs["times"], "<u4").astype(np.int64)
-        of_doc = np.repeat(np.arange(len(docs)), docs["times"].map(len).to_numpy() // 4)
-        sums = {"n_best": known["best"], "count_sum": known["count"]}
-        for name, values in sums.items():
-            total = np.zeros(len(docs), np.int64)
-            np.add.at(total, of_doc, values.to_numpy().astype(np.int64)[place] * times)
-            docs[name] = total
-        return docs[[*(field.name for field in passed), *sums]]
-
-    return (rows.groupBy("chunk").cogroup(back.groupBy("chunk"))
-            .applyInPandas(summed, f"{schema}, n_best bigint, count_sum bigint"))
+        found = counted(docs, known.sort_values("pair"))
+        for name in sums:
+            docs[name] += found[name]
+        return docs[[field.name for field in passed]]
+
+    return (rest.groupBy("chunk").cogroup(back.groupBy("chunk"))
+            .applyInPandas(summed, ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in passed)))

@@ -4,6 +4,8 @@ import collections
 import os
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -59,14 +61,14 @@ def expected(rows):
             for *row, links in found]
 
 
-@pytest.mark.parametrize("chunk_chars", [2_000, 4_000_000])
-def test_groups_and_counts_equal_a_plain_search(spark, monkeypatch, chunk_chars):
+@pytest.mark.parametrize("chunk_chars, common_share", [(2_000, 1e-6), (2_000, 0.01), (4_000_000, 0.01), (4_000_000, 2)])
+def test_groups_and_counts_equal_a_plain_search(spark, monkeypatch, chunk_chars, common_share):
     monkeypatch.setattr(token_alignment, "SLICE_CHARS", 5_000)
     rows = [(i if i else None, text) for i, text in enumerate(made_up_texts())]
     docs = spark.createDataFrame([(*row, 1, "x") for row in rows], "doc_id bigint, text string, chunk int, pairs string")
     alignments = token_alignment.align_tokens(docs.repartition(3), token_alignment.read_files(*PATHS), chunk_chars=chunk_chars)
     got = [(r.id, r.n_a, r.n_b, r.n_groups, r.groups, r.n_links, r.n_best, r.count_sum)
-           for r in token_alignment.with_link_counts(alignments).collect()]
+           for r in token_alignment.with_link_counts(alignments, common_share).collect()]
     assert sorted(map(str, got)) == sorted(map(str, expected(rows)))
 
 
@@ -100,6 +102,16 @@ def test_short_texts_are_encoded_together():
     assert seen == [" the cat's sat\n", " on  the mat. ", " 12 \xa0x"]
 
 
+def test_links_of_common_pairs_are_counted_in_place():
+    common = pd.DataFrame({"pair": [3, 7], "count": [5, 2], "best": [True, False]})
+    pairs, times = ([np.array(some, kind).tobytes() for some in lists] for kind, lists in (
+        ("<i8", [[3, 7], [], [2, 3, 9]]), ("<u4", [[1, 4], [], [1, 2, 3]])))
+    found = token_alignment.counted(pd.DataFrame({"pairs": pairs, "times": times}), common)
+    assert found["n_best"].tolist() == [1, 0, 2] and found["count_sum"].tolist() == [13, 0, 10]
+    assert [np.frombuffer(some, "<i8").tolist() for some in found["pairs"]] == [[], [], [2, 9]]
+    assert [np.frombuffer(some, "<u4").tolist() for some in found["times"]] == [[], [], [1, 3]]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     alignments = token_alignment.align_tokens(docs, token_alignment.read_files(*PATHS))
